@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonbook.operators import catalog as cat
+from carbonbook.operators import flat as fl
 from carbonbook.operators import star as st
+from carbonbook.plans.exports import export_flat, export_reports
+from carbonbook.plans.flat import compile_flat, flat_report_plan, flat_reports
+from carbonbook.plans.star import compile_star_reports as compile_star_reports_to
+from carbonbook.session import run_folder
 from carbonbook.sources.catalog import Catalog, default_catalog
+from carbonbook.sources.flat import flat_from_tables, star_to_flat
+from carbonbook.sources.sinks import ReportSink
 from carbonbook.sources.star import StarTables, read_star
 
 
@@ -168,3 +175,132 @@ def nbp_per_hectare(spark: SparkSession, star_path: str) -> DataFrame:
     changes = star_stock_changes(spark, star, catalog).where(F.col("indicator") == "NBP")
     dens = st.yearly_density(changes, st.age_indicators(star), star.part)
     return dens.where(F.col("indicator") == "NBP").select("year", "flux_tc", "flux_tc_per_ha").orderBy("year")
+
+
+# Flat reports, from flat tables built from the star tables --------------------------------------
+
+def _flat(spark: SparkSession, star_path: str):
+    star, catalog = load(spark, star_path)
+    return star_to_flat(star), catalog
+
+
+def _written_raw(spark: SparkSession, star_path: str, name: str) -> DataFrame:
+    """Build one flat table from the star tables, write it, and return the written table."""
+    star, _ = load(spark, star_path)
+    sink = ReportSink(spark, run_folder(spark, "flat_tables"))
+    return sink.write(name, star_to_flat(star).get(name))
+
+
+def flat_raw_ages(spark: SparkSession, star_path: str) -> DataFrame:
+    return _written_raw(spark, star_path, "raw_ages")
+
+
+def flat_raw_pools(spark: SparkSession, star_path: str) -> DataFrame:
+    return _written_raw(spark, star_path, "raw_pools")
+
+
+def flat_raw_fluxes(spark: SparkSession, star_path: str) -> DataFrame:
+    return _written_raw(spark, star_path, "raw_fluxes")
+
+
+def flat_raw_disturbances(spark: SparkSession, star_path: str) -> DataFrame:
+    return _written_raw(spark, star_path, "raw_disturbances")
+
+
+def spinup_year(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, _ = _flat(spark, star_path)
+    return fl.spinup_year(flat.get("raw_ages"))
+
+
+def flat_flux_indicators(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return fl.flat_flux_indicators(spark, flat.get("raw_fluxes"), catalog, flat.classifiers)
+
+
+def flat_flux_aggregates(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_flux_indicator_aggregates"]
+
+
+def flat_stock_changes(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_stock_change_indicators"]
+
+
+def flat_pool_indicators(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_pool_indicators"]
+
+
+def flat_age_indicators(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_age_indicators"]
+
+
+def flat_disturbance_fluxes(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_disturbance_fluxes"]
+
+
+def flat_disturbance_indicators(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_disturbance_indicators"]
+
+
+def flat_total_disturbed_areas(spark: SparkSession, star_path: str) -> DataFrame:
+    flat, catalog = _flat(spark, star_path)
+    return flat_reports(spark, flat, catalog)["v_total_disturbed_areas"]
+
+
+def flat_report_plan_job(spark: SparkSession, star_path: str) -> DataFrame:
+    """Which flat reports the flat tables built from the star tables allow."""
+    flat, _ = _flat(spark, star_path)
+    plan = flat_report_plan(flat.tables.keys())
+    return spark.createDataFrame(list(plan.items()), "report string, produced boolean")
+
+
+# Whole compiles, writes and copies --------------------------------------------------------------
+
+def compile_star_reports(spark: SparkSession, star_path: str, target: str | None = None,
+                         precision: int | None = None) -> DataFrame:
+    """Write every star report under ``target`` (a new run folder by default); (report, rows)."""
+    star, catalog = load(spark, star_path)
+    return compile_star_reports_to(spark, star, catalog, target or run_folder(spark, "star_reports"), precision)
+
+
+def compile_star_reports_rounded(spark: SparkSession, star_path: str, target: str | None = None) -> DataFrame:
+    return compile_star_reports(spark, star_path, target, precision=6)
+
+
+def _compile_flat_run(spark: SparkSession, star_path: str, target: str) -> ReportSink:
+    """Write the four flat tables into ``target``, then compile the flat reports from them."""
+    star, catalog = load(spark, star_path)
+    sink = ReportSink(spark, target)
+    built = star_to_flat(star)
+    for name in ("raw_ages", "raw_pools", "raw_fluxes", "raw_disturbances"):
+        sink.write(name, built.get(name), read_back=False)
+    written = flat_from_tables({n: sink.read(n) for n in sink.written})
+    reports = ReportSink(spark, target)
+    return compile_flat(spark, written, catalog, reports)
+
+
+def compile_flat_reports(spark: SparkSession, star_path: str, target: str | None = None) -> DataFrame:
+    """Build the flat tables from the star tables and write every flat report; (report, rows)."""
+    return _compile_flat_run(spark, star_path, target or run_folder(spark, "flat_reports")).counts()
+
+
+def export_star_reports(spark: SparkSession, star_path: str, target: str | None = None,
+                        schema: str | None = None) -> DataFrame:
+    """Compile the star reports, then copy every ``v_`` table to ``target``; (report, rows)."""
+    source = run_folder(spark, "star_reports")
+    compile_star_reports(spark, star_path, source)
+    return export_reports(spark, source, target or run_folder(spark, "star_export"), schema)
+
+
+def export_flat_reports(spark: SparkSession, star_path: str, target: str | None = None,
+                        include_raw: bool = False) -> DataFrame:
+    """Compile a flat run, then copy its tables (raw tables only when asked); (report, rows)."""
+    source = run_folder(spark, "flat_reports")
+    run = _compile_flat_run(spark, star_path, source)
+    names = ["raw_ages", "raw_pools", "raw_fluxes", "raw_disturbances"] + run.written
+    return export_flat(spark, source, names, target or run_folder(spark, "flat_export"), include_raw)
