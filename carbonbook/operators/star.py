@@ -133,24 +133,42 @@ def flux_indicators(spark: SparkSession, star: StarTables, catalog: Catalog,
     disturbance_type, age_range, flux_tc. The > 0 test uses the unrounded sum; with
     ``precision`` the kept totals are rounded half away from zero.
     """
+    return positive_flux_indicators(flux_indicator_totals(spark, star, catalog), star, precision)
+
+
+def flux_indicator_totals(spark: SparkSession, star: StarTables, catalog: Catalog,
+                          pre_aggregate: bool = True) -> DataFrame:
+    """Unfiltered totals per flux indicator, K and disturbance type, in column ``_total``.
+
+    With ``pre_aggregate`` the routed fluxes are first summed per (indicator, location, event),
+    which collapses hot locations map-side before the label joins. A streaming plan allows one
+    aggregation only, so it passes ``pre_aggregate=False``.
+    """
     p, C = star.part, star.classifiers
     routes = sized_broadcast(flux_routes(spark, catalog, pool_membership(spark, catalog, star.pooldimension)))
     fl = star.fluxes.select(*p, "locationdimid", "disturbancedimid",
                             F.col("poolsrcdimid").alias("src_pool_id"),
                             F.col("pooldstdimid").alias("dst_pool_id"),
                             F.col("fluxvalue").cast("double").alias("_v"))
-    per_location = (fl.join(routes, ["src_pool_id", "dst_pool_id"])
-                    .where(cause_fits(F.col("cause"), F.col("disturbancedimid")))
-                    .groupBy(*p, "flux_indicator_id", "indicator", "locationdimid", "disturbancedimid")
-                    .agg(F.sum("_v").alias("_v")))
-    labelled = (per_location.join(_event_types(star), [*p, "disturbancedimid"], "left")
+    routed = (fl.join(routes, ["src_pool_id", "dst_pool_id"])
+              .where(cause_fits(F.col("cause"), F.col("disturbancedimid"))))
+    if pre_aggregate:
+        routed = (routed.groupBy(*p, "flux_indicator_id", "indicator", "locationdimid", "disturbancedimid")
+                  .agg(F.sum("_v").alias("_v")))
+    labelled = (routed.join(_event_types(star), [*p, "disturbancedimid"], "left")
                 .join(location_labels(star), [*p, "locationdimid"]))
     keys = [*p, "flux_indicator_id", "indicator", *C, "unfccc_land_class", "year", "age_range",
             "disturbance_code", "disturbance_type"]
-    totals = labelled.groupBy(*[q(k) for k in keys]).agg(F.sum("_v").alias("_total")).where(F.col("_total") > 0)
-    return totals.select(*p, "flux_indicator_id", *[q(c) for c in C], "unfccc_land_class", "indicator", "year",
-                         "disturbance_code", "disturbance_type", "age_range",
-                         maybe_round(F.col("_total"), precision).alias("flux_tc"))
+    return labelled.groupBy(*[q(k) for k in keys]).agg(F.sum("_v").alias("_total"))
+
+
+def positive_flux_indicators(totals: DataFrame, star: StarTables, precision: int | None = None) -> DataFrame:
+    """Keep totals > 0 and lay the flux indicator report out in its column order."""
+    p, C = star.part, star.classifiers
+    return totals.where(F.col("_total") > 0).select(
+        *p, "flux_indicator_id", *[q(c) for c in C], "unfccc_land_class", "indicator", "year",
+        "disturbance_code", "disturbance_type", "age_range",
+        maybe_round(F.col("_total"), precision).alias("flux_tc"))
 
 
 def rollup_collections(flux: DataFrame, members: DataFrame, keys: list[str], part: list[str],

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonbook.operators import analysis as an
 from carbonbook.operators import catalog as cat
 from carbonbook.operators import flat as fl
 from carbonbook.operators import star as st
@@ -304,3 +305,98 @@ def export_flat_reports(spark: SparkSession, star_path: str, target: str | None
     run = _compile_flat_run(spark, star_path, source)
     names = ["raw_ages", "raw_pools", "raw_fluxes", "raw_disturbances"] + run.written
     return export_flat(spark, source, names, target or run_folder(spark, "flat_export"), include_raw)
+
+
+# Checks and summaries ---------------------------------------------------------------------------
+
+def stock_change_identities(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.stock_change_identities(star_stock_changes(spark, star, catalog), st.label_keys(star))
+
+
+def carbon_balance_check(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.carbon_balance_check(st.pool_indicators(spark, star, catalog),
+                                   star_stock_changes(spark, star, catalog))
+
+
+def pool_indicator_density(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.pool_indicator_density(st.pool_indicators(spark, star, catalog), st.age_indicators(star))
+
+
+def landscape_summary(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.landscape_summary(st.age_indicators(star), st.pool_indicators(spark, star, catalog),
+                                star_stock_changes(spark, star, catalog))
+
+
+def age_class_distribution(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.age_class_distribution(st.age_indicators(star))
+
+
+def stock_changes_by_eco_zone(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.stock_changes_by_classifier(star_stock_changes(spark, star, catalog), "eco_zone")
+
+
+def top_emitting_strata(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.top_emitting_strata(star_stock_changes(spark, star, catalog), star.classifiers)
+
+
+def classifier_text_variants(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.classifier_text_variants(star.classifiersetdimension, star.classifiers)
+
+
+def pool_flow_reachability(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.pool_flow_reachability(spark, star.pooldimension, star.fluxes)
+
+
+def stratum_nbp_quantiles(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.stratum_nbp_quantiles(star_stock_changes(spark, star, catalog), st.age_indicators(star),
+                                    star.classifiers)
+
+
+def star_flat_flux_reconciliation(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    flat = star_to_flat(star)
+    keys = ["indicator", *fl.flat_keys(star.classifiers)]
+    return an.reconcile(st.flux_indicators(spark, star, catalog),
+                        fl.flat_flux_indicators(spark, flat.get("raw_fluxes"), catalog, flat.classifiers),
+                        keys, "flux_tc", star.classifiers)
+
+
+def star_flat_pool_reconciliation(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    flat = star_to_flat(star)
+    spin = fl.spinup_value(flat.get("raw_ages"))
+    flat_pools = fl.flat_pool_indicators(spark, flat.get("raw_pools"), catalog, spin, flat.classifiers)
+    keys = ["indicator", *fl.flat_keys(star.classifiers)]
+    return an.reconcile(st.pool_indicators(spark, star, catalog).withColumnRenamed("pool_tc", "flux_tc"),
+                        flat_pools.where(F.col("year") > spin).withColumnRenamed("pool_tc", "flux_tc"),
+                        keys, "flux_tc", star.classifiers)
+
+
+def disturbance_flux_coverage(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.disturbance_flux_coverage(star)
+
+
+def land_class_transitions(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.land_class_transitions(star)
+
+
+def disturbance_emissions_by_type(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.disturbance_emissions_by_type(st.disturbance_fluxes(star))
+
+
+def star_input_check(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.star_input_check(star)
