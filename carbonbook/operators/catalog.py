@@ -71,12 +71,14 @@ def flux_routes(spark: SparkSession, catalog: Catalog, membership: DataFrame) ->
     Collection names match ignoring case; an indicator whose collections resolve to no pool has
     no rows.
     """
-    ind = flux_indicator_table(spark, catalog)
+    ind = (flux_indicator_table(spark, catalog)
+           .withColumn("_src", F.lower("src_collection")).withColumn("_dst", F.lower("dst_collection")))
     mem = membership.select(F.lower("pool_collection").alias("_coll"), "pool_id")
     src = mem.withColumnRenamed("pool_id", "src_pool_id").withColumnRenamed("_coll", "_src")
     dst = mem.withColumnRenamed("pool_id", "dst_pool_id").withColumnRenamed("_coll", "_dst")
-    return (ind.withColumn("_src", F.lower("src_collection")).withColumn("_dst", F.lower("dst_collection"))
-            .join(src, "_src").join(dst, "_dst")
+    # The indicator list and its source pools are catalog-sized: broadcast them, stream the pools.
+    with_src = src.join(F.broadcast(ind), "_src")
+    return (dst.join(F.broadcast(with_src), "_dst")
             .select("flux_indicator_id", "indicator", "cause", "src_pool_id", "dst_pool_id"))
 
 
@@ -152,7 +154,7 @@ def pool_indicator_members(spark: SparkSession, catalog: Catalog, membership: Da
     """(indicator_id, indicator, pool_collection, pool_id): each pool indicator's pools."""
     ind = pool_indicator_table(spark, catalog).withColumn("_coll", F.lower("collection"))
     mem = membership.select(F.lower("pool_collection").alias("_coll"), "pool_collection", "pool_id")
-    return ind.join(mem, "_coll").select("indicator_id", "indicator", "pool_collection", "pool_id")
+    return mem.join(F.broadcast(ind), "_coll").select("indicator_id", "indicator", "pool_collection", "pool_id")
 
 
 # Problems that stop a compile: they would silently drop or misroute indicators.

@@ -11,6 +11,7 @@ shared by all runs and carries no partition column.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,18 +105,24 @@ def read_star(spark: SparkSession, source: str, *, fmt: str = "parquet", schema:
     parallel ranges of ``locationdimid`` when given.
     The optional error tables are opened when present.
     """
-    tables: dict[str, DataFrame] = {}
-    for name in REQUIRED_TABLES + OPTIONAL_TABLES:
-        df: DataFrame | None
+    if fmt not in ("parquet", "table", "jdbc"):
+        raise ValueError(f"unknown star format {fmt!r}")
+
+    def open_one(name: str) -> DataFrame | None:
         if fmt == "parquet":
-            df = _try_read(spark, f"{source.rstrip('/')}/{name}.parquet")
-        elif fmt == "table":
+            return _try_read(spark, f"{source.rstrip('/')}/{name}.parquet")
+        if fmt == "table":
             qualified = f"{source}.{name}" if source else name
-            df = spark.table(qualified) if spark.catalog.tableExists(qualified) else None
-        elif fmt == "jdbc":
-            df = _read_jdbc(spark, source, name, schema, jdbc_options or {}, fact_partitions)
-        else:
-            raise ValueError(f"unknown star format {fmt!r}")
+            return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
+        return _read_jdbc(spark, source, name, schema, jdbc_options or {}, fact_partitions)
+
+    names = REQUIRED_TABLES + OPTIONAL_TABLES
+    # Opening a table lists its files and reads a footer; do the thirteen in parallel.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        opened = dict(zip(names, pool.map(open_one, names)))
+    tables: dict[str, DataFrame] = {}
+    for name in names:
+        df = opened[name]
         if df is None:
             if name in REQUIRED_TABLES:
                 raise ValueError(f"star table {name} not found in {source}")
