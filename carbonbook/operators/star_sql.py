@@ -141,6 +141,8 @@ ages AS (
 FLUX_CTES = ALL_CTES + "," + _FLUX_CTE
 
 FLUX_INDICATORS_SQL = f"{FLUX_CTES}\nSELECT * FROM flux_ind"
+FLUX_INDICATORS_ROUNDED_SQL = f"""{FLUX_CTES}
+SELECT * EXCLUDE (flux_tc), CAST(round(CAST(flux_tc AS DECIMAL(38, 10)), 6) AS DOUBLE) AS flux_tc FROM flux_ind"""
 FLUX_AGGREGATES_SQL = f"{FLUX_CTES}\nSELECT * FROM flux_agg"
 STOCK_CHANGES_SQL = f"{FLUX_CTES}\nSELECT * FROM stock"
 AGE_INDICATORS_SQL = f"{FLUX_CTES}\nSELECT * FROM ages"
