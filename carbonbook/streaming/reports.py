@@ -28,8 +28,11 @@ from carbonbook.sources.star import StarTables, read_star
 
 def read_fact_stream(spark: SparkSession, folder: str, like: DataFrame, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving in ``folder``, with ``like``'s schema."""
-    reader = spark.readStream.schema(like.schema)
+    """A streaming DataFrame over the Parquet files arriving in ``folder``, with ``like``'s schema.
+
+    Files are found in sub-folders too, so each arrival may be a folder of part files.
+    """
+    reader = spark.readStream.schema(like.schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
