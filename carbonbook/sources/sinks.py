@@ -42,7 +42,8 @@ class ReportSink:
     def location(self, name: str) -> str:
         kind = self._kind()
         if kind == "parquet":
-            return f"{self.target.rstrip('/')}/{name}"
+            base = self.target.rstrip("/")
+            return f"{base}/{self.schema}/{name}" if self.schema else f"{base}/{name}"
         if kind == "table":
             db = self.target[len("table:"):]
             return f"{db}.{name}" if db else name
