@@ -1,4 +1,7 @@
-"""One small input per reporting rule: signs, causes, spin-up, catalog names, rounding, gating."""
+"""One small input per reporting rule: signs, causes, spin-up, catalog names, rounding, gating.
+
+Every input here is made up for the test.
+"""
 
 from __future__ import annotations
 

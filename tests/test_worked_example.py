@@ -2,7 +2,7 @@
 
 One classifier (species), one land class (FL), the default catalog. Location 1 is the spin-up
 state; event 1 is a fire at location 4 with fluxes from two modules; event 2 is an insect
-outbreak at location 3 with no fluxes.
+outbreak at location 3 with no fluxes. The landscape is made up for the test.
 """
 
 from __future__ import annotations
