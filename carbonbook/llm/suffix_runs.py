@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonbook.llm.flat import RangeHash, covered, map_columns, mix, text_slices
 from carbonbook.llm.passages import known_id
-from carbonbook.llm.tables import stored
 
 LENGTH = 100
 GRAM = 32
@@ -38,10 +38,11 @@ def slide(best, values: np.ndarray, width: int) -> np.ndarray:
     return best(out[:n], out[width - reach:width - reach + n])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and gram hashes of the anchors of all strings of ``LENGTH`` bytes within a text."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors of all strings of ``LENGTH`` bytes within a text: their positions and gram hashes, and
+    how many bytes before and from an anchor its strings take up together."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = mix(RangeHash(data).windows(GRAM))
     order = (grams >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     lowest = slide(np.minimum, order, BEFORE + 1)
@@ -50,36 +51,37 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     around = np.zeros(len(lowest) + 2 * BEFORE, np.uint32)
     around[BEFORE:BEFORE + len(lowest)] = lowest
     at = np.flatnonzero(slide(np.maximum, around, BEFORE + 1) == order)
-    return at, grams[at]
+    # The strings of an anchor start in one run of equal minima, the last such run up to the anchor.
+    runs = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+    ends = np.append(runs[1:], len(lowest))
+    keys = lowest[runs].astype(np.uint64) << np.uint64(32) | runs.astype(np.uint64)
+    by_key = np.argsort(keys)
+    run = by_key[np.searchsorted(keys[by_key], order[at].astype(np.uint64) << np.uint64(32) | at.astype(np.uint64), side="right") - 1]
+    first, last = np.maximum(runs[run], at - BEFORE), np.minimum(ends[run] - 1, at)
+    return at, grams[at], at - first, last + LENGTH - at
 
 
 def text_grams(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, gram, times) for the anchors of every text."""
+    """(key_id, gram, times) for the anchors of every text."""
     def find(batch: pa.RecordBatch):
-        for a, b, data, offsets in text_slices(batch.column(2)):
-            at, grams = anchors(data, offsets)
+        for a, b, data, offsets in text_slices(batch.column(1)):
+            at, grams, _, _ = anchors(data, offsets)
             owner = np.searchsorted(offsets, at, side="right") - 1
             order = np.lexsort((grams, owner))
             new = np.flatnonzero(np.append(True, (np.diff(owner[order]) != 0) | (grams[order[1:]] != grams[order[:-1]]))[:len(at)])
-            ids, hashes = (np.asarray(batch.column(i).slice(a, b - a)) for i in (0, 1))
-            yield pa.record_batch([pa.array(ids[owner[order[new]]]), pa.array(hashes[owner[order[new]]]),
-                                   pa.array(grams[order[new]].view(np.int64)), pa.array(np.diff(np.append(new, len(at))).astype(np.int32))],
-                                  names=["key_id", "key_hash", "gram", "times"])
+            ids = np.asarray(batch.column(0).slice(a, b - a))
+            yield pa.record_batch([pa.array(ids[owner[order[new]]]), pa.array(grams[order[new]].view(np.int64)),
+                                   pa.array(np.diff(np.append(new, len(at))).astype(np.int32))], names=["key_id", "gram", "times"])
 
-    return map_columns(docs, find, ["key_id", "key_hash", "text"], "key_id long, key_hash long, gram long, times int")
+    return map_columns(docs, find, ["key_id", "text"], "key_id long, gram long, times int")
 
 
-def contexts(data: np.ndarray, offsets: np.ndarray, at: np.ndarray):
-    """The ``LENGTH`` bytes from each position and the ``BEFORE`` bytes before it, nearest first, both
-    filled with zeros at the text's ends; and how many bytes of each there are."""
-    owner = np.searchsorted(offsets, at, side="right") - 1
-    after = np.minimum(offsets[1:][owner] - at, LENGTH)
-    before = np.minimum(at - offsets[:-1][owner], BEFORE)
+def contexts(data: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes from each position, and those before it, nearest first, filled up with zeros."""
     steps = np.arange(LENGTH)
     right = data[np.minimum(at[:, None] + steps, len(data) - 1)] * (steps < after[:, None])
     steps = np.arange(BEFORE)
-    left = data[np.maximum(at[:, None] - 1 - steps, 0)] * (steps < before[:, None])
-    return owner, right, left, after, before
+    return right, data[np.maximum(at[:, None] - 1 - steps, 0)] * (steps < before[:, None])
 
 
 def front_code(right: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -191,28 +193,29 @@ _RANGE = pa.schema([("key_id", pa.int64()), ("key_hash", pa.int64()), ("first",
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
-    """(key_id, key_hash, ranges) of texts with bytes that a string of ``LENGTH`` bytes repeats.
+    """(key_id, ranges) of documents with bytes that a string of ``LENGTH`` bytes repeats.
 
     Takes (key_id, key_hash, text); earlier means a lower key, or an earlier start in the same text.
+    ranges lists (key_hash, first, last), as several texts may share an id.
     """
-    grams = stored(text_grams(docs), "suffix-grams")
+    grams = text_grams(docs)
     repeated = grams.groupBy("gram").agg(F.sum("times").alias("n")).where("n > 1").select("gram")
-    wanted = grams.join(repeated, "gram").groupBy("key_id", "key_hash").agg(F.collect_set("gram").alias("grams"))
-    texts = docs.join(wanted, ["key_id", "key_hash"]).select("key_id", "key_hash", "text", "grams")
+    wanted = grams.join(repeated, "gram").groupBy("key_id").agg(F.collect_set("gram").alias("grams"))
+    texts = docs.join(wanted, "key_id").select("key_id", "key_hash", "text", "grams")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for a, b, data, offsets in text_slices(batch.column(2)):
-                at, found = anchors(data, offsets)
+                at, found, before, after = anchors(data, offsets)
                 owner = np.searchsorted(offsets, at, side="right") - 1
                 lists = batch.column(3).slice(a, b - a)
                 bounds = np.searchsorted(owner, np.arange(b - a + 1))
                 keep = np.concatenate([np.isin(found[s:e], np.asarray(x.values).view(np.uint64))
                                        for s, e, x in zip(bounds[:-1], bounds[1:], lists)] + [np.zeros(0, bool)])
-                at, found = at[keep], found[keep]
-                owner, right, left, after, before = contexts(data, offsets, at)
+                at, found, before, after, owner = (x[keep] for x in (at, found, before, after, owner))
+                right, left = contexts(data, at, before, after)
                 ids, hashes = (np.asarray(batch.column(i).slice(a, b - a))[owner] for i in (0, 1))
                 held.append((found, right, left, after, before, ids, hashes, at - offsets[owner]))
                 size += len(at)
@@ -233,12 +236,12 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                     if k != part:
                         yield from _merged(runs)
                         part, runs = k, []
-                    runs.append(pickle.loads(run.as_py()))
+                    runs.append(pickle.loads(zstandard.decompress(run.as_py())))
         yield from _merged(runs)
 
     dealt = texts.mapInArrow(send, _ROW).repartition(parts, "part").sortWithinPartitions("part")
     ranges = dealt.mapInArrow(merge, "key_id long, key_hash long, first int, last int")
-    return ranges.groupBy("key_id", "key_hash").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    return ranges.groupBy("key_id").agg(F.collect_set(F.struct("key_hash", "first", "last")).alias("ranges"))
 
 
 def _runs(held: list[tuple], parts: int) -> Iterator[pa.RecordBatch]:
@@ -252,14 +255,14 @@ def _runs(held: list[tuple], parts: int) -> Iterator[pa.RecordBatch]:
     copy = np.ones(len(rank), bool)
     copy[first] = False
     copies, sent = rank[copy], rank[~copy]
-    copies = copies[after[copies] + before[copies] >= LENGTH]
     part = (found % np.uint64(parts)).astype(np.int64)
     # A row that comes twice is the same place, not a repetition.
     if len(copies):
         origin = np.unique(whole, return_inverse=True)[1]
         source = rank[first[origin[np.argsort(rank)[copies]]]]
         copies = copies[(ids[source] != ids[copies]) | (hashes[source] != hashes[copies]) | (at[source] != at[copies])]
-        yield pa.record_batch([pa.array(part[copies].astype(np.int32)), pa.nulls(len(copies), pa.binary()), pa.array(ids[copies]),
+        spread = (ids[copies] + at[copies]) % parts  # known ranges need no meeting place
+        yield pa.record_batch([pa.array(spread.astype(np.int32)), pa.nulls(len(copies), pa.binary()), pa.array(ids[copies]),
                                pa.array(hashes[copies]), pa.array((at - before)[copies].astype(np.int32)), pa.array((at + after)[copies].astype(np.int32))],
                               names=["part", "run", "key_id", "key_hash", "first", "last"])
     order = sent[np.argsort(np.ascontiguousarray(right[sent]).view(f"S{LENGTH}").ravel(), kind="stable")]
@@ -268,8 +271,8 @@ def _runs(held: list[tuple], parts: int) -> Iterator[pa.RecordBatch]:
     names, runs = [], []
     for run in np.split(order, cuts):
         names.append(int(part[run[0]]))
-        runs.append(pickle.dumps((front_code(right[run]), left[run], after[run].astype(np.uint8), before[run].astype(np.uint8),
-                                  ids[run], hashes[run], at[run].astype(np.int32)), protocol=5))
+        runs.append(zstandard.compress(pickle.dumps((front_code(right[run]), left[run], after[run].astype(np.uint8), before[run].astype(np.uint8),
+                                  ids[run], hashes[run], at[run].astype(np.int32)), protocol=5)))
     empty = pa.nulls(len(runs), pa.int64())
     yield pa.record_batch([pa.array(names, pa.int32()), pa.array(runs, pa.binary()), empty, empty,
                            empty.cast(pa.int32()), empty.cast(pa.int32())], names=["part", "run", "key_id", "key_hash", "first", "last"])
@@ -305,22 +308,26 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     empty and a null doc_id ranks last. Texts under one doc_id rank by their hashes; a row that comes
     twice is one document and both rows get its result.
     """
-    keyed = docs.select("doc_id", known_id(docs).alias("key_id"), F.xxhash64("text").alias("key_hash"), "text")
-    joined = keyed.join(repeated_bytes(keyed.drop("doc_id")), ["key_id", "key_hash"], "left")
+    # Both joins with the texts take the same columns by the same key, so Spark shuffles them once.
+    keyed = docs.select(known_id(docs).alias("key_id"), F.xxhash64("text").alias("key_hash"), "text")
+    joined = (keyed.join(repeated_bytes(keyed), "key_id", "left")
+              .withColumn("doc_id", F.when(F.col("key_id") < 2**63 - 1, F.col("key_id"))))
 
     def cut(batch: pa.RecordBatch):
         for a, b, data, offsets in text_slices(batch.column(1)):
             rows: list[tuple[int, int, int, bytes]] = []
+            hashes = np.asarray(batch.column(3).slice(a, b - a))
             for i, ranges in enumerate(batch.column(2).slice(a, b - a)):
                 text = data[offsets[i]:offsets[i + 1]]
                 if not ranges.is_valid:
                     rows.append((len(text), 0, 0, text.tobytes()))
                     continue
-                first, last = (np.asarray(ranges.values.field(k)) for k in ("first", "last"))
+                own = np.asarray(ranges.values.field("key_hash")) == hashes[i]
+                first, last = (np.asarray(ranges.values.field(k))[own] for k in ("first", "last"))
                 gone = covered(len(text), first, last)
                 rows.append((len(text), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), text[~gone].tobytes()))
             columns = list(zip(*rows))
             yield pa.record_batch([batch.column(0).slice(a, b - a), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return map_columns(joined, cut, ["doc_id", "text", "ranges"], "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_columns(joined, cut, ["doc_id", "text", "ranges", "key_hash"], "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
