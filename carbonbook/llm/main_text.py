@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonbook.llm.flat import map_columns
+from carbonbook.llm.tables import stored
 
 #: Elements whose text is never part of an article.
 NEVER_TEXT = frozenset("nav header footer aside form button select option label fieldset dialog menu head title noscript "
@@ -155,8 +156,9 @@ def main_texts(pages: DataFrame, least_importance: float = 0.2, least_pages: int
     with at least ``least_pages`` pages of that branch. If a page has an article or main element,
     only text inside counts. A null page has an empty text; pages without a host form one site.
     """
-    low = (style_tree(pages).where((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
-           .groupBy("host").agg(F.collect_list("branch").alias("low")))
+    # Once written, its size is known: small, it is broadcast and no page is shuffled by its host.
+    low = stored(style_tree(pages).where((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
+                 .groupBy("host").agg(F.collect_list("branch").alias("low")), "style-tree")
     joined = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(low, "host", "left")
 
     def extract(batch: pa.RecordBatch):
