@@ -33,7 +33,7 @@ from carbonbook.session import run_folder
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEK_MAGIC, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 READ_BYTES = 4_000_000
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 250_000
 #: Python splits at these four control characters, the tokenizer does not.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 _BLANKS = re.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -113,10 +113,11 @@ class ChunkEncoder:
             self.known.clear()
         cut = [_BLANKS.sub(" ", t).strip(" ").split(" ") if _SEPARATORS.search(t) else t.split() for t in texts]
         new = [c for c in set().union(*cut) if c not in self.known]
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        if new:
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), side="right")).tolist()
+            self.known.update((chunk, ids[a:b]) for chunk, a, b in zip(new, [0, *ends], ends))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
 
