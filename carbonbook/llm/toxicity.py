@@ -140,7 +140,7 @@ def telling_words(texts: list[bytes], labels: np.ndarray, most: int) -> tuple[li
     return marks, [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if len(w) > 2]
 
 
-def train_toxicity(sample: pa.Table, landmarks: int = 800, negatives: int = 6000) -> ToxicityModel:
+def train_toxicity(sample: pa.Table, landmarks: int = 600, negatives: int = 4000) -> ToxicityModel:
     """Fit the machine on labelled texts (columns text and label).
 
     ``landmarks`` bounds the Nyström basis and ``negatives`` the clean words of each training pass;
@@ -168,7 +168,8 @@ def train_toxicity(sample: pa.Table, landmarks: int = 800, negatives: int = 6000
         values, axes = np.linalg.eigh((landmark @ landmark.T).astype(np.float64))
         keep = values > 1e-6 * values[-1]
         project = (landmark.T @ (axes[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
-        good, bad = (dense([word_vector(w) for w in words], columns) @ project for words in (marks, pool))
+        good, bad = (np.vstack([dense([word_vector(w) for w in words[k:k + 500]], columns) @ project
+                                for k in range(0, len(words), 500)]) for words in (marks, pool))
         features = np.hstack([np.vstack([good, bad]), np.ones((len(good) + len(bad), 1))]).astype(np.float64)
         targets = np.r_[np.ones(len(good)), -np.ones(len(bad))]
         model = squared_hinge(features, targets, np.where(targets > 0, len(bad) / len(good), 1.0))
@@ -197,7 +198,7 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float =
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, kept_out: Column | None = None,
-                   per_class: int = 3000) -> ToxicityModel:
+                   per_class: int = 1500) -> ToxicityModel:
     """Train on a sample of at most ``per_class`` labelled documents of each class."""
     return train_toxicity(labelled_sample(docs, labels, "toxic", per_class, kept_out))
 
