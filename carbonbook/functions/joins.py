@@ -20,6 +20,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_optional(rows: DataFrame, lookup: DataFrame, keys: list[str], optional: str, spread_by: list[str]) -> DataFrame:
+    """Left join on ``keys``, of which ``optional`` is null in many rows.
+
+    Null keys match nothing but would all be shuffled to one task, so they are spread by a hash of the
+    columns ``spread_by``. The lookup's side of that extra key is computed from its id, not a literal,
+    or the optimizer would take it out of the shuffle key.
+    """
+    spread = F.when(F.col(optional).isNull(), F.xxhash64(*spread_by)).otherwise(F.lit(0))
+    return (rows.withColumn("_cb_spread", spread)
+            .join(lookup.withColumn("_cb_spread", F.pmod(F.col(optional).cast("long"), F.lit(1).cast("long"))),
+                  [*keys, "_cb_spread"], "left").drop("_cb_spread"))
+
+
 def catalog_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a lookup built from the catalog alone: its size is that of the catalog file."""
     return F.broadcast(df)

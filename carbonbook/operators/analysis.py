@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonbook.functions.joins import join_optional
 from carbonbook.functions.labels import null_safe_on, q
 from carbonbook.sources.star import StarTables
 
@@ -320,7 +321,8 @@ def star_input_check(star: StarTables) -> DataFrame:
           .agg(F.count(F.lit(1)).alias("_n"))
           .join(labelled, [*p, "locationdimid"], "left"))
     fl = pool_ok(pool_ok(fl, "poolsrcdimid", "_src_ok"), "pooldstdimid", "_dst_ok")
-    fl = fl.join(event_ids, [*p, "disturbancedimid"], "left")
+    fl = join_optional(fl, event_ids, [*p, "disturbancedimid"], "disturbancedimid",
+                       ["locationdimid", "poolsrcdimid", "pooldstdimid"])
     po = (star.pools.groupBy(*p, "locationdimid", "poolid").agg(F.count(F.lit(1)).alias("_n"))
           .join(labelled, [*p, "locationdimid"], "left"))
     po = pool_ok(po, "poolid", "_pool_ok")

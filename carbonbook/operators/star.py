@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonbook.functions.joins import catalog_broadcast, sized_broadcast
+from carbonbook.functions.joins import catalog_broadcast, join_optional, sized_broadcast
 from carbonbook.functions.labels import age_range, maybe_round, null_safe_on, per_hectare, previous, q
 from carbonbook.operators.catalog import (
     flux_collection_members, flux_routes, pool_indicator_members, pool_membership, stock_change_terms,
@@ -155,7 +155,7 @@ def flux_indicator_totals(spark: SparkSession, star: StarTables, catalog: Catalo
     if pre_aggregate:
         routed = (routed.groupBy(*p, "flux_indicator_id", "indicator", "locationdimid", "disturbancedimid")
                   .agg(F.sum("_v").alias("_v")))
-    labelled = (routed.join(_event_types(star), [*p, "disturbancedimid"], "left")
+    labelled = (join_optional(routed, _event_types(star), [*p, "disturbancedimid"], "disturbancedimid", ["locationdimid"])
                 .join(location_labels(star), [*p, "locationdimid"]))
     keys = [*p, "flux_indicator_id", "indicator", *C, "unfccc_land_class", "year", "age_range",
             "disturbance_code", "disturbance_type"]

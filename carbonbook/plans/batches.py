@@ -21,16 +21,26 @@ def write_partitions(df: DataFrame, target: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(target))
 
 
+def clear_partition(like: DataFrame, target: str, values: dict[str, object]) -> None:
+    """Replace one partition by an empty one with the other columns of ``like``."""
+    folder = "/".join([target.rstrip("/"), *(f"{k}={v}" for k, v in values.items())])
+    like.drop(*values).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def read_partitioned(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(target).select(*[f"`{c}`" for c in columns])
 
 
-def merge_batch_report(report: DataFrame, target: str, batch_col: str = "batch") -> None:
+def merge_batch_report(report: DataFrame, target: str, batch_col: str = "batch", batch: int | None = None) -> None:
     """Upsert one batch's report rows into a shared table partitioned by ``batch_col``.
 
-    Every earlier row of that batch is replaced; rows of other batches are untouched.
+    Every earlier row of that batch is replaced; rows of other batches are untouched. With ``batch``
+    given, a report without rows empties that batch.
     """
-    write_partitions(report, target, [batch_col])
+    if batch is not None and report.isEmpty():
+        clear_partition(report, target, {batch_col: batch})
+    else:
+        write_partitions(report, target, [batch_col])
 
 
 def refresh_report_years(spark: SparkSession, star: StarTables, catalog: Catalog, new_fluxes: DataFrame,
@@ -52,12 +62,17 @@ def refresh_report_years(spark: SparkSession, star: StarTables, catalog: Catalog
     agg = st.flux_aggregates(spark, scoped, catalog, flux)
     changes = st.stock_changes(spark, scoped, catalog, agg)
     write_partitions(changes, target, [*p, "year"])
+    stored = read_partitioned(spark, target, changes.columns)
+    current = changes.select(*p, "year").distinct()
+    emptied = years.where("year > 0").join(current, [*p, "year"], "left_anti").join(stored, [*p, "year"], "left_semi")
+    for row in emptied.collect():  # one row a simulated year: none of its strata has a positive total any more
+        clear_partition(changes, target, {k: row[k] for k in [*p, "year"]})
     return read_partitioned(spark, target, changes.columns)
 
 
 def store_report_by_year(report: DataFrame, target: str, part: list[str] = ()) -> None:
     """Write a full report partitioned by year, as ``refresh_report_years`` maintains it."""
-    report.write.mode("overwrite").partitionBy(*part, "year").parquet(target)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*part, "year").parquet(target)
 
 
 def with_batch(df: DataFrame, batch: int, batch_col: str = "batch") -> DataFrame:

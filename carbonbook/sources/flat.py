@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from carbonbook.functions.joins import join_optional
 from carbonbook.functions.labels import previous, q
 from carbonbook.operators.star import location_labels
 from carbonbook.sources.star import StarTables, check_classifier_names
@@ -120,10 +121,12 @@ def raw_fluxes(star: StarTables) -> DataFrame:
         *p, F.col("id").alias("disturbancedimid"), "previouslocationdimid",
         F.col("disturbancetypedimid").alias("_cb_dt"), F.lit(True).alias("_cb_event"))
     rows = (star.fluxes.join(location_labels(star), [*p, "locationdimid"])
-            .join(src, "poolsrcdimid").join(dst, "pooldstdimid")
-            .join(events, [*p, "disturbancedimid"], "left")
-            .join(_prev_labels(star), [*p, "previouslocationdimid"], "left")
-            .join(_types(star), [*p, "_cb_dt"], "left"))
+            .join(src, "poolsrcdimid").join(dst, "pooldstdimid"))
+    # Events take their type and previous labels first, so the fluxes meet them in one join.
+    events = (events.join(_prev_labels(star), [*p, "previouslocationdimid"], "left")
+              .join(_types(star), [*p, "_cb_dt"], "left").drop("previouslocationdimid", "_cb_dt"))
+    rows = join_optional(rows, events, [*p, "disturbancedimid"], "disturbancedimid",
+                         ["locationdimid", "from_pool", "to_pool", "fluxvalue"])
     dtype = (F.when(F.col("_cb_event"), F.col("disturbance_type"))
              .when(F.col("disturbancedimid").isNull() & (F.col("moduleinfodimid") == 1), F.lit("")))
     return rows.select(*p, "year", *[q(c) for c in C], "unfccc_land_class",

@@ -68,6 +68,7 @@ class ReportSink:
 
     def _save_table(self, writer, df: DataFrame, loc: str) -> None:
         if self.partition_by and self.spark.catalog.tableExists(loc):
+            df = df.select(*[f"`{c}`" for c in self.spark.table(loc).columns])  # values go in by position
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(loc, overwrite=True)
         else:
             writer.saveAsTable(loc)
