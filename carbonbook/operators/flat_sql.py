@@ -142,3 +142,5 @@ FROM raw_disturbances e JOIN dist_sums s
  AND e.age_range = s.age_range AND e.age_range_previous = s.age_range_previous"""
 FLAT_TOTAL_DISTURBED_AREAS_SQL = f"""{FLAT_CTES}
 SELECT {D}, SUM(area) AS dist_area FROM raw_disturbances GROUP BY ALL"""
+
+FLAT_ERROR_INDICATORS_SQL = "SELECT * FROM raw_errors"

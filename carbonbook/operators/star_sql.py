@@ -219,3 +219,11 @@ JOIN pooldimension pd ON pd.id = f.pooldstdimid
 {_CUR_PREV.format(cur_loc='f.locationdimid')}
 WHERE cur.year > 0
 GROUP BY ALL"""
+
+_LABELS = ", ".join(f"L.{c}" for c in CLASSIFIERS)
+ERROR_INDICATORS_SQL = f"""{ALL_CTES}
+SELECT L.year, {_LABELS}, e.module, e.error, SUM(L.area) AS area
+FROM errordimension e
+LEFT JOIN locationerrordimension k ON k.errordimid = e.id
+LEFT JOIN L ON L.locationdimid = k.locationdimid
+GROUP BY ALL"""

@@ -146,6 +146,11 @@ def disturbance_fluxes(spark: SparkSession, star_path: str) -> DataFrame:
     return st.disturbance_fluxes(star)
 
 
+def flat_error_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """The error table that a flat run stored (``raw_errors``), as its error report."""
+    return fl.flat_error_indicators(spark.read.parquet(f"{path}/raw_errors.parquet"))
+
+
 def error_indicators(spark: SparkSession, star_path: str) -> DataFrame:
     star, _ = load(spark, star_path)
     if not (star.has("errordimension") and star.has("locationerrordimension")):

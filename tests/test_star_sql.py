@@ -11,6 +11,7 @@ from tests.compare import same_rows
 CASES = [
     ("pool_membership", star_sql.POOL_MEMBERSHIP_SQL),
     ("flux_routes", star_sql.FLUX_ROUTES_SQL),
+    ("error_indicators", star_sql.ERROR_INDICATORS_SQL),
     ("flux_collection_members", star_sql.FLUX_COLLECTION_MEMBERS_SQL),
     ("stock_change_terms", star_sql.STOCK_CHANGE_TERMS_SQL),
     ("flat_stock_change_terms", star_sql.FLAT_STOCK_CHANGE_TERMS_SQL),
