@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -56,15 +57,19 @@ class BytePairCoder:
             self.first[byte] = vocab[letter]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         size = max([self.width, *(i + 1 for i in self.special.values())])
-        self.pieces = [b""] * size
+        pieces = [b""] * size
         for token, i in vocab.items():
-            self.pieces[i] = bytes(letters[c] for c in token)
+            pieces[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
-            self.pieces[i] = token.encode()
+            pieces[i] = token.encode()
+        self.pieces = pa.array(pieces, pa.large_binary())
         self.split = regex.compile(SPLIT)
         names = sorted(self.special, key=len, reverse=True)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.known: dict[str, bytes] = {}
+        self.known = self.special_words()
+
+    def special_words(self) -> dict[str, bytes]:
+        return {token: np.array([i], "<i4").tobytes() for token, i in self.special.items()}
 
     def pair_ranks(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Merge ranks of the pairs that begin at the positions ``at``."""
@@ -102,7 +107,7 @@ class BytePairCoder:
             place = np.cumsum(stay) - 1
             symbols, owner, ranks = symbols[stay], owner[stay], ranks[stay]
             changed = place[at]
-            changed = np.unique(np.concatenate([changed, changed[changed > 0] - 1]))
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
             ranks[changed[changed == len(symbols) - 1]] = _NONE
             changed = changed[changed < len(symbols) - 1]
             ranks[changed] = self.pair_ranks(symbols, owner, changed)
@@ -134,18 +139,27 @@ class BytePairCoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known = self.special_words()
         cut = [self.chunks(t) for t in texts]
-        new = [c for c in set().union(*cut) if c not in self.known]
-        words = [self.split_text(chunk) for chunk in new]
-        unseen = [w for w in set().union(*words) if w not in self.known and w not in self.special]
+        new = set().union(*cut).difference(self.known)
+        # Chunks hold no special tokens: those stand alone and are known.
+        words = {chunk: self.split.findall(chunk) for chunk in new}
+        unseen = list(set().union(*words.values()).difference(self.known))
         self.known.update(zip(unseen, self.encode_words(unseen)))
-        self.known.update((token, np.array([i], "<i4").tobytes()) for token, i in self.special.items())
-        self.known.update((chunk, b"".join(map(self.known.__getitem__, w))) for chunk, w in zip(new, words))
+        self.known.update((chunk, b"".join(map(self.known.__getitem__, w))) for chunk, w in words.items() if len(w) != 1)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts of id lists that lie in one array, each from one offset to the next."""
+        pieces = self.pieces.take(pa.array(ids))
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(ids) + 1][offsets]
+        texts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(ends), pieces.buffers()[2]])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # some text is not UTF-8
+            raw = texts.view(pa.large_binary()).to_pylist()
+            texts = pa.array([text.decode("utf-8", "replace") for text in raw], pa.large_string())
+        return texts
 
 
 def tokenizer_definition(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -196,8 +210,9 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     shared = _PerProcess(encoded, definition)
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        coder = shared.coder()
-        texts = pa.array([coder.decode(ids.as_py() or []) for ids in batch.column(1)], pa.string())
-        yield pa.record_batch([*batch.columns, texts], names=["doc_id", "ids", "text"])
+        coder, lists = shared.coder(), batch.column(1)
+        offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int64))
+        texts = coder.decode(np.asarray(lists.flatten()), offsets)
+        yield pa.record_batch([*batch.columns, texts.cast(pa.string())], names=["doc_id", "ids", "text"])
 
     return map_columns(encoded, decode, ["doc_id", "ids"], "doc_id long, ids array<int>, text string")
