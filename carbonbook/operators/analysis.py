@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonbook.functions.joins import join_optional
+from carbonbook.functions.joins import catalog_broadcast, join_optional
 from carbonbook.functions.labels import null_safe_on, q
 from carbonbook.sources.star import StarTables
 
@@ -345,3 +345,100 @@ def star_input_check(star: StarTables) -> DataFrame:
                                             "missing_type": ~flag("_ty")}),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Each pool indicator (or sum of them) with the stock change that should explain how it moves.
+EXPLAINED_STOCKS = {
+    "Total Ecosystem": (["Total Ecosystem"], "Delta Total Ecosystem"),
+    "Total Biomass": (["Total Biomass"], "Delta Total Biomass"),
+    "Total DOM": (["Deadwood", "Litter", "Soil Carbon"], "Delta Total DOM"),
+}
+
+
+def pool_stock_change_check(pools: DataFrame, changes: DataFrame, classifiers: list[str]) -> DataFrame:
+    """Year-on-year change of each stock per label, against the stock change that should explain it.
+
+    Age ranges are merged, as land ages out of them. A label has a row for each year with a stock in
+    that year and the one before. This year's stocks, last year's and the stock changes are stacked
+    and summed once, so null classifiers match without a join.
+    """
+    def named(column: str, names: dict[str, str]) -> Column:
+        return F.coalesce(*[F.when(F.col(column) == k, F.lit(v)) for k, v in names.items()])
+
+    label = [*[q(c) for c in classifiers], "unfccc_land_class"]
+    stock_names = {i: pair for pair, (indicators, _) in EXPLAINED_STOCKS.items() for i in indicators}
+    change_names = {change: pair for pair, (_, change) in EXPLAINED_STOCKS.items()}
+    nothing = F.lit(None).cast("double")
+    now = pools.where(F.col("indicator").isin(*stock_names)).select(
+        named("indicator", stock_names).alias("pool_indicator"), *label, "year", F.col("pool_tc").alias("_now"),
+        nothing.alias("_before"), nothing.alias("_flux"))
+    before = now.select("pool_indicator", *label, (F.col("year") + 1).alias("year"), nothing.alias("_now"),
+                        F.col("_now").alias("_before"), nothing.alias("_flux"))
+    flux = changes.where(F.col("indicator").isin(*change_names)).select(
+        named("indicator", change_names).alias("pool_indicator"), *label, "year", nothing.alias("_now"),
+        nothing.alias("_before"), F.col("flux_tc").alias("_flux"))
+    rows = (now.unionByName(before).unionByName(flux).groupBy("pool_indicator", *label, "year")
+            .agg(*[F.sum(c).alias(c) for c in ("_now", "_before", "_flux")])
+            .where("_now is not null and _before is not null"))
+    change, explained = F.col("_now") - F.col("_before"), F.coalesce("_flux", F.lit(0.0))
+    return rows.select("pool_indicator", named("pool_indicator", {v: k for k, v in change_names.items()}).alias("stock_change"),
+                       *label, "year", F.col("_now").alias("stock_tc"), change.alias("change_tc"),
+                       explained.alias("explained_tc"), (change - explained).alias("residual_tc"))
+
+
+def disturbance_carbon_by_collection(dist_fluxes: DataFrame, collections: DataFrame, keys: list[str]) -> DataFrame:
+    """Carbon that disturbances took out of and put into each pool collection, per transition.
+
+    ``collections`` lists (pool_collection, pool_name). A flux inside a collection counts on both
+    sides and cancels in the net; collections overlap, so a flux may count for several.
+    """
+    sides = F.array(F.struct(F.col("from_pool").alias("pool_name"), F.col("flux_tc").alias("out"), F.lit(0.0).alias("in")),
+                    F.struct(F.col("to_pool").alias("pool_name"), F.lit(0.0).alias("out"), F.col("flux_tc").alias("in")))
+    by_pool = (dist_fluxes.select(*[q(k) for k in keys], F.explode(sides).alias("_s")).select(*[q(k) for k in keys], "_s.*")
+               .groupBy(*[q(k) for k in keys], "pool_name").agg(F.sum("out").alias("out"), F.sum("in").alias("in")))
+    return (by_pool.join(catalog_broadcast(collections.select("pool_collection", "pool_name")), "pool_name")
+            .groupBy(*[q(k) for k in keys], "pool_collection").agg(F.sum("out").alias("out_tc"), F.sum("in").alias("in_tc"))
+            .withColumn("net_tc", F.col("in_tc") - F.col("out_tc")))
+
+
+def disturbance_stock_effect(star: StarTables, stock_pools: DataFrame) -> DataFrame:
+    """Carbon stock of disturbed land before and after the event, per year and disturbance type.
+
+    ``stock_pools`` lists the pools (poolid) that make up the stock. A location's density is its stock
+    over its own area; events with an unknown density on either side are only counted.
+    """
+    from carbonbook.operators.star import _events, location_labels
+    p = star.part
+    areas = star.locationdimension.select(*p, F.col("id").alias("locationdimid"), F.col("area").cast("double").alias("_area"))
+    density = (star.pools.join(catalog_broadcast(stock_pools), "poolid", "left_semi")
+               .groupBy(*p, "locationdimid").agg(F.sum(F.col("poolvalue").cast("double")).alias("_stock"))
+               .join(areas, [*p, "locationdimid"])
+               .select(*p, "locationdimid", F.try_divide("_stock", "_area").alias("_density")))
+    labels = location_labels(star).select(*p, "locationdimid", "year").join(density, [*p, "locationdimid"], "left")
+    after = labels.where("year > 0").select(*p, F.col("locationdimid").alias("_cb_event_loc"), "year", F.col("_density").alias("_after"))
+    before = labels.select(*p, F.col("locationdimid").alias("previouslocationdimid"), F.col("_density").alias("_before"))
+    events = _events(star).join(after, [*p, "_cb_event_loc"]).join(before, [*p, "previouslocationdimid"])
+    known = F.col("_after").isNotNull() & F.col("_before").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(known, value)), F.lit(0.0))
+
+    area = F.col("dist_area")
+    sums = events.groupBy(*p, "year", "disturbance_code", "disturbance_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(~known, 1)).alias("events_unknown"), total(area).alias("dist_area"),
+        total(area * F.col("_before")).alias("before_tc"), total(area * F.col("_after")).alias("after_tc"))
+    return sums.withColumn("change_tc_per_ha", F.try_divide(F.col("after_tc") - F.col("before_tc"), F.col("dist_area")))
+
+
+def compare_scenarios(baseline: DataFrame, scenario: DataFrame) -> DataFrame:
+    """Yearly and cumulative difference of every stock change between two runs' reports.
+
+    A run without rows for an indicator and year counts as 0. The window runs over landscape totals,
+    one row for each indicator and year.
+    """
+    both = (baseline.select("indicator", "year", F.col("flux_tc").alias("b"), F.lit(0.0).alias("s"))
+            .unionByName(scenario.select("indicator", "year", F.lit(0.0).alias("b"), F.col("flux_tc").alias("s"))))
+    totals = (both.where("year > 0").groupBy("indicator", "year").agg(F.sum("b").alias("baseline_tc"), F.sum("s").alias("scenario_tc"))
+              .withColumn("difference_tc", F.col("scenario_tc") - F.col("baseline_tc")))
+    so_far = Window.partitionBy("indicator").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return totals.withColumn("cumulative_difference_tc", F.sum("difference_tc").over(so_far))

@@ -6,7 +6,7 @@ Written for the six classifiers of ``star_sql`` and the default catalog.
 from __future__ import annotations
 
 from carbonbook.operators.flat_sql import FLAT_CTES
-from carbonbook.operators.star_sql import ALL_CTES, CLASSIFIERS, FLUX_CTES, POOL_INDICATORS_SQL
+from carbonbook.operators.star_sql import ALL_CTES, CLASSIFIERS, DISTURBANCE_FLUXES_SQL, FLUX_CTES, POOL_INDICATORS_SQL
 
 C = ", ".join(CLASSIFIERS)
 LABEL = f"{C}, unfccc_land_class, year, age_range"
@@ -171,3 +171,51 @@ j AS (
 )
 SELECT *, flat_tc - star_tc AS difference FROM j
 WHERE abs(flat_tc - star_tc) > 1e-9 * greatest(abs(star_tc), abs(flat_tc))"""
+
+POOL_STOCK_CHANGE_CHECK_SQL = f"""{_WITH_POOLS},
+pairs(pool_indicator, member, stock_change) AS (VALUES
+    ('Total Ecosystem', 'Total Ecosystem', 'Delta Total Ecosystem'), ('Total Biomass', 'Total Biomass', 'Delta Total Biomass'),
+    ('Total DOM', 'Deadwood', 'Delta Total DOM'), ('Total DOM', 'Litter', 'Delta Total DOM'),
+    ('Total DOM', 'Soil Carbon', 'Delta Total DOM')),
+s AS (SELECT r.pool_indicator, r.stock_change, {C}, unfccc_land_class, year, SUM(pool_tc) AS v
+      FROM pool_ind p JOIN pairs r ON r.member = p.indicator GROUP BY ALL),
+f AS (SELECT indicator, {C}, unfccc_land_class, year, SUM(flux_tc) AS v FROM stock GROUP BY ALL)
+SELECT s.pool_indicator, s.stock_change, {', '.join('s.' + c for c in CLASSIFIERS)}, s.unfccc_land_class, s.year,
+       s.v AS stock_tc, s.v - b.v AS change_tc, COALESCE(f.v, 0.0) AS explained_tc, s.v - b.v - COALESCE(f.v, 0.0) AS residual_tc
+FROM s JOIN s b ON b.pool_indicator = s.pool_indicator AND b.year = s.year - 1 AND b.unfccc_land_class = s.unfccc_land_class
+     AND {' AND '.join(f'b.{c} IS NOT DISTINCT FROM s.{c}' for c in CLASSIFIERS)}
+LEFT JOIN f ON f.indicator = s.stock_change AND f.year = s.year AND f.unfccc_land_class = s.unfccc_land_class
+     AND {' AND '.join(f'f.{c} IS NOT DISTINCT FROM s.{c}' for c in CLASSIFIERS)}"""
+
+_TRANSITION = (f"{C}, {', '.join(c + '_previous' for c in CLASSIFIERS)}, unfccc_land_class, unfccc_land_class_previous, "
+               "year, disturbance_code, disturbance_type")
+
+DISTURBANCE_CARBON_BY_POOL_COLLECTION_SQL = f"""{ALL_CTES},
+d AS ({DISTURBANCE_FLUXES_SQL.split(ALL_CTES, 1)[1]}),
+c AS (SELECT DISTINCT pool_collection, pool_name FROM cat_pool_collections)
+SELECT {_TRANSITION}, c.pool_collection, SUM(out_tc) AS out_tc, SUM(in_tc) AS in_tc, SUM(in_tc) - SUM(out_tc) AS net_tc
+FROM (SELECT *, from_pool AS pool, flux_tc AS out_tc, 0.0::DOUBLE AS in_tc FROM d
+      UNION ALL SELECT *, to_pool, 0.0::DOUBLE, flux_tc FROM d) x
+JOIN c ON c.pool_name = x.pool GROUP BY ALL"""
+
+DISTURBANCE_STOCK_EFFECT_SQL = f"""{ALL_CTES},
+density AS (
+    SELECT p.locationdimid, SUM(p.poolvalue) / NULLIF(ANY_VALUE(l.area), 0) AS v
+    FROM pools p JOIN locationdimension l ON l.id = p.locationdimid
+    WHERE p.poolid IN (SELECT pool_id FROM pool_members WHERE indicator = 'Total Ecosystem') GROUP BY ALL),
+e AS (
+    SELECT cur.year, t.disturbancetype AS disturbance_code, t.disturbancetypename AS disturbance_type, d.area,
+           b.v AS before, a.v AS after, a.v IS NOT NULL AND b.v IS NOT NULL AS known
+    FROM disturbancedimension d
+    JOIN disturbancetypedimension t ON t.id = d.disturbancetypedimid
+    JOIN L cur ON cur.locationdimid = d.locationdimid
+    JOIN L prev ON prev.locationdimid = d.previouslocationdimid
+    LEFT JOIN density a ON a.locationdimid = d.locationdimid
+    LEFT JOIN density b ON b.locationdimid = d.previouslocationdimid
+    WHERE cur.year > 0),
+s AS (
+    SELECT year, disturbance_code, disturbance_type, COUNT(*) AS events, COUNT(*) FILTER (WHERE NOT known) AS events_unknown,
+           COALESCE(SUM(area) FILTER (WHERE known), 0.0) AS dist_area, COALESCE(SUM(area * before) FILTER (WHERE known), 0.0) AS before_tc,
+           COALESCE(SUM(area * after) FILTER (WHERE known), 0.0) AS after_tc
+    FROM e GROUP BY ALL)
+SELECT *, (after_tc - before_tc) / NULLIF(dist_area, 0) AS change_tc_per_ha FROM s"""

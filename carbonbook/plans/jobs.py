@@ -405,3 +405,25 @@ def disturbance_emissions_by_type(spark: SparkSession, star_path: str) -> DataFr
 def star_input_check(spark: SparkSession, star_path: str) -> DataFrame:
     star, _ = load(spark, star_path)
     return an.star_input_check(star)
+
+
+def pool_stock_change_check(spark: SparkSession, star_path: str) -> DataFrame:
+    """Per label and year, what of each carbon stock's change the stock-change report leaves unexplained."""
+    star, catalog = load(spark, star_path)
+    return an.pool_stock_change_check(st.pool_indicators(spark, star, catalog), star_stock_changes(spark, star, catalog),
+                                      star.classifiers)
+
+
+def disturbance_carbon_by_pool_collection(spark: SparkSession, star_path: str) -> DataFrame:
+    """Carbon that disturbances moved out of and into every pool collection of the catalog."""
+    star, catalog = load(spark, star_path)
+    return an.disturbance_carbon_by_collection(st.disturbance_fluxes(star), cat.pool_collection_names(spark, catalog),
+                                               st.transition_keys(star))
+
+
+def disturbance_stock_effect(spark: SparkSession, star_path: str) -> DataFrame:
+    """Total ecosystem carbon of disturbed land before and after the event."""
+    star, catalog = load(spark, star_path)
+    members = cat.pool_indicator_members(spark, catalog, cat.pool_membership(spark, catalog, star.pooldimension))
+    stock_pools = members.where(F.col("indicator") == "Total Ecosystem").select(F.col("pool_id").alias("poolid"))
+    return an.disturbance_stock_effect(star, stock_pools)

@@ -107,7 +107,8 @@ def _run(spark: SparkSession, star_path: str, table: str, start, report: str) ->
     """Stream ``table`` of ``star_path`` to completion and return the report it maintains."""
     star = read_star(spark, star_path)
     folder = run_folder(spark, f"stream_{report}")
-    stream = read_fact_stream(spark, star_path, star.tables[table], file_glob=f"{table}.parquet")
+    # As a pattern, the path may name a single file or a folder of part files.
+    stream = read_fact_stream(spark, f"{star_path.rstrip('/')}/{{{table}}}.parquet", star.tables[table])
     query = start(star, stream, f"{folder}/report", f"{folder}/checkpoint")
     query.awaitTermination()
     return ReportSink(spark, f"{folder}/report").read(report)

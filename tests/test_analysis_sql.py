@@ -22,6 +22,9 @@ CASES = [
     ("star_input_check", sql.STAR_INPUT_CHECK_SQL),
     ("pool_flow_reachability", sql.POOL_FLOW_REACHABILITY_SQL),
     ("star_flat_flux_reconciliation", sql.STAR_FLAT_FLUX_RECONCILIATION_SQL),
+    ("pool_stock_change_check", sql.POOL_STOCK_CHANGE_CHECK_SQL),
+    ("disturbance_carbon_by_pool_collection", sql.DISTURBANCE_CARBON_BY_POOL_COLLECTION_SQL),
+    ("disturbance_stock_effect", sql.DISTURBANCE_STOCK_EFFECT_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ from carbonbook.plans.jobs import load, star_stock_changes
 from carbonbook.sources.sinks import ReportSink
 from carbonbook.streaming.reports import (
     read_fact_stream, stream_disturbed_areas, stream_flux_indicators, stream_stock_changes,
+    streaming_disturbed_areas_job,
 )
 from tests.compare import _close, _key
 
@@ -74,3 +75,12 @@ def test_disturbed_area_stream(spark, sf001):
         s = read_fact_stream(spark, stream_dir, star.disturbancedimension)
         stream_disturbed_areas(spark, star, s, out, ck).awaitTermination()
     _same(st.total_disturbed_areas(star), ReportSink(spark, out).read("v_total_disturbed_areas"))
+
+
+def test_job_streams_tables_stored_as_files_or_folders(spark, sf001):
+    star, _ = load(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="carbonbook-stream-")
+    for name, table in star.tables.items():
+        (table.repartition(3) if name == "disturbancedimension" else table).write.parquet(f"{folder}/{name}.parquet")
+    for path in (sf001, folder):
+        _same(st.total_disturbed_areas(star), streaming_disturbed_areas_job(spark, path))
