@@ -16,9 +16,9 @@ from carbonbook.operators import flat as fl
 from carbonbook.operators import star as st
 from carbonbook.plans.exports import export_flat, export_reports
 from carbonbook.plans.flat import compile_flat, flat_report_plan, flat_reports
-from carbonbook.plans.star import compile_star_reports as compile_star_reports_to
+from carbonbook.plans.star import compile_star, compile_star_reports as compile_star_reports_to
 from carbonbook.session import run_folder
-from carbonbook.sources.catalog import Catalog, default_catalog
+from carbonbook.sources.catalog import Catalog, default_catalog, read_catalog
 from carbonbook.sources.flat import flat_from_tables, star_to_flat
 from carbonbook.sources.sinks import ReportSink
 from carbonbook.sources.star import StarTables, read_star
@@ -274,6 +274,21 @@ def compile_star_reports(spark: SparkSession, star_path: str, target: str | None
     return compile_star_reports_to(spark, star, catalog, target or run_folder(spark, "star_reports"), precision)
 
 
+def compile_with_catalog(spark: SparkSession, star_path: str, catalog_path: str, target: str | None = None) -> DataFrame:
+    """Write every star report with the catalog file at ``catalog_path`` in place of the default catalog.
+
+    Returns (report, indicator, year, rows, total_tc) of the written stock changes and pool indicators.
+    """
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
+    sink = compile_star(spark, star, catalog, ReportSink(spark, target or run_folder(spark, "star_reports")))
+
+    def totals(report: str, value: str) -> DataFrame:
+        return (sink.read(report).groupBy(F.lit(report).alias("report"), "indicator", "year")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total_tc")))
+
+    return totals("v_stock_change_indicators", "flux_tc").unionByName(totals("v_pool_indicators", "pool_tc"))
+
+
 def compile_star_reports_rounded(spark: SparkSession, star_path: str, target: str | None = None) -> DataFrame:
     return compile_star_reports(spark, star_path, target, precision=6)
 

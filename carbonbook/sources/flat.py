@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from carbonbook.functions.joins import join_optional
 from carbonbook.functions.labels import previous, q
 from carbonbook.operators.star import location_labels
-from carbonbook.sources.star import StarTables, check_classifier_names
+from carbonbook.sources.star import StarTables, check_classifier_names, read_if_present
 
 FLAT_TABLES = ("raw_ages", "raw_pools", "raw_fluxes", "raw_disturbances", "raw_errors")
 _AGE_FIXED = {"year", "unfccc_land_class", "age_range", "area"}
@@ -61,10 +60,9 @@ def read_flat(spark: SparkSession, source: str, fmt: str = "parquet") -> FlatTab
     tables: dict[str, DataFrame] = {}
     for name in FLAT_TABLES:
         if fmt == "parquet":
-            try:
-                tables[name] = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
-            except AnalysisException:
-                continue
+            table = read_if_present(spark, f"{source.rstrip('/')}/{name}.parquet")
+            if table is not None:
+                tables[name] = table
         elif fmt == "table":
             qualified = f"{source}.{name}" if source else name
             if spark.catalog.tableExists(qualified):

@@ -90,6 +90,20 @@ class ReportSink:
         except AnalysisException:
             return False
 
+    def names(self) -> list[str]:
+        """The tables of a folder or catalog database, sorted by name."""
+        kind = self._kind()
+        if kind == "table":
+            found = [t.name for t in self.spark.catalog.listTables(self.target[len("table:"):] or None) if not t.isTemporary]
+        elif kind == "parquet":
+            jvm = self.spark.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(self.location("").rstrip("/"))
+            files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            found = [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()]
+        else:
+            raise ValueError("name the tables to read from a JDBC source")
+        return sorted(found)
+
     def counts(self, names: list[str] | None = None) -> DataFrame:
         """(report, rows) per written table, counted from the stored tables."""
         names = names if names is not None else self.written

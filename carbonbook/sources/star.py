@@ -88,10 +88,13 @@ def star_from_tables(tables: dict[str, DataFrame], part: list[str] | tuple = ())
     return StarTables(dict(tables), classifiers, list(part))
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where there is none; a table that cannot be read raises an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -110,7 +113,7 @@ def read_star(spark: SparkSession, source: str, *, fmt: str = "parquet", schema:
 
     def open_one(name: str) -> DataFrame | None:
         if fmt == "parquet":
-            return _try_read(spark, f"{source.rstrip('/')}/{name}.parquet")
+            return read_if_present(spark, f"{source.rstrip('/')}/{name}.parquet")
         if fmt == "table":
             qualified = f"{source}.{name}" if source else name
             return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
