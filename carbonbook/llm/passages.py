@@ -1,8 +1,9 @@
-"""Remove passages that repeat across documents, by the hashes of their sentences and lines.
+"""Remove passages that repeat across documents, by the hashes of their sentences, lines and stretches.
 
-The unit is a line, or a sentence within it. Normalised units are hashed and grouped over all
-documents; the document with the lowest doc_id keeps a unit, later ones lose it where enough repeated
-units follow each other.
+A unit is a line, or a sentence within it, or a stretch of words between places that the words
+themselves choose. Stretches line up inside a passage wherever it was cut out, sentences also where
+their order changed. Normalised units are hashed and grouped over all documents; the document with
+the lowest doc_id keeps a unit, later ones lose it where enough repeated words follow each other.
 """
 
 from __future__ import annotations
@@ -12,38 +13,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonbook.llm.flat import LOWER, NOT_BLANK, RangeHash, byte_class, list_array, map_columns, mix, spans, text_slices
+from carbonbook.llm.flat import (LOWER, NOT_BLANK, RangeHash, byte_class, covered, list_array, map_columns, mix, spans,
+                                 text_slices)
 
 SHORTEST_UNIT = 4
 _STOP = byte_class([(ord(c), ord(c)) for c in ".!?"])
 
 
+def chosen_words(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Places of words whose hash is the lowest within ``SHORTEST_UNIT`` - 1 words on both sides.
+
+    They depend on nearby words only and stand at least ``SHORTEST_UNIT`` words apart: of equal ones
+    that are closer, as in "no no no no no", the first is taken and then the next that is far enough.
+    """
+    lowest = np.ones(len(hashes), bool)
+    for k in range(1, SHORTEST_UNIT):
+        apart = owner[k:] != owner[:-k]
+        lowest[:-k] &= apart | (hashes[:-k] <= hashes[k:])
+        lowest[k:] &= apart | (hashes[k:] <= hashes[:-k])
+    at = np.flatnonzero(lowest)
+    kept = np.ones(len(at), bool)
+    taken = -1
+    for k in (np.flatnonzero((np.diff(at) < SHORTEST_UNIT) & (owner[at[1:]] == owner[at[:-1]])) + 1).tolist():
+        taken = at[k - 1] if kept[k - 1] else taken
+        kept[k] = at[k] - taken >= SHORTEST_UNIT
+    return at[kept]
+
+
 def text_units(data: np.ndarray, offsets: np.ndarray):
-    """Units of each text: hash, words, first and last byte, and each text's first unit.
+    """Units of all texts: hash, text, first word and word after the last; then each word's first and
+    last byte and each text's first word.
 
-    A unit ends with a full stop, exclamation or question mark at the end of a word, or with a line.
+    A sentence ends with a full stop, exclamation or question mark at the end of a word, or with a
+    line; those under ``SHORTEST_UNIT`` words are no units. A stretch spans two successive pieces
+    between chosen words, so it overlaps the next one and short sentences are part of it.
     """
     starts, ends, first = spans(NOT_BLANK[data], offsets)
     if not len(starts):
         nothing = np.zeros(0, np.int64)
-        return nothing.astype(np.uint64), nothing, nothing, nothing, np.zeros(len(offsets), np.int64)
+        return nothing.astype(np.uint64), nothing, nothing, nothing, starts, ends, first
+    text_first = first[:-1][np.diff(first) > 0]
+    text_end = first[1:][np.diff(first) > 0]
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
     last = _STOP[data[ends - 1]]
     last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
-    last[first[1:][np.diff(first) > 0] - 1] = True
-    to_word = np.flatnonzero(last) + 1
-    from_word = np.append(0, to_word[:-1])
-    words = RangeHash(mix(RangeHash(LOWER[data]).of(starts, ends)))
-    return mix(words.of(from_word, to_word)), to_word - from_word, starts[from_word], ends[to_word - 1], np.searchsorted(from_word, first)
+    last[text_end - 1] = True
+    sentence_end = np.flatnonzero(last) + 1
+    sentence = np.append(0, sentence_end[:-1])
+    long = sentence_end - sentence >= SHORTEST_UNIT
+
+    hashes = mix(RangeHash(LOWER[data]).of(starts, ends))
+    bounds = np.append(np.union1d(text_first, chosen_words(hashes, owner)), len(starts))
+    paired = owner[bounds[:-2]] == owner[bounds[1:-1]]
+    from_word = np.concatenate([sentence[long], bounds[:-2][paired]])
+    pair_end = np.minimum(bounds[2:], first[owner[bounds[:-2]] + 1])
+    to_word = np.concatenate([sentence_end[long], pair_end[paired]])
+    return mix(RangeHash(hashes).of(from_word, to_word)), owner[from_word], from_word, to_word, starts, ends, first
 
 
 def distinct_units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit) for each distinct unit of at least ``SHORTEST_UNIT`` words in a row's text."""
+    """(doc_id, unit) for each distinct unit in a row's text."""
     def cut(batch: pa.RecordBatch):
         for first, end, data, offsets in text_slices(batch.column(1)):
-            units, words, _, _, unit_first = text_units(data, offsets)
-            owner = np.repeat(np.arange(end - first), np.diff(unit_first))[words >= SHORTEST_UNIT]
-            units = units[words >= SHORTEST_UNIT]
+            units, owner = text_units(data, offsets)[:2]
             order = np.lexsort((units, owner))
             new = np.ones(len(order), bool)
             new[1:] = (units[order[1:]] != units[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
@@ -63,27 +96,30 @@ def known_id(docs: DataFrame):
 def cut_repeats(data: np.ndarray, offsets: np.ndarray, repeated: list[np.ndarray], least_words: int):
     """For each text, the (start, end) bytes of removed runs.
 
-    A run holds units that an earlier document has or that came earlier in the text, with units too
-    short to compare between them, and at least ``least_words`` words.
+    A run holds units that an earlier document has or that came earlier in the text, with fewer than
+    ``SHORTEST_UNIT`` words between them, and at least ``least_words`` words.
     """
-    units, words, begins, ends, first = text_units(data, offsets)
+    units, owner, from_word, to_word, begins, ends, first = text_units(data, offsets)
+    # By text, hash and place, a unit that follows an equal one came earlier; a sentence may also be a stretch.
+    order = np.lexsort((from_word, units, owner))
+    here, before = order[1:], order[:-1]
+    gone = np.zeros(len(units), bool)
+    gone[here] = (units[here] == units[before]) & (owner[here] == owner[before]) & (from_word[here] > from_word[before])
+    bounds = np.searchsorted(owner[order], np.arange(len(offsets)))
+    for i, known in enumerate(repeated):
+        if len(known):
+            own = order[bounds[i]:bounds[i + 1]]
+            gone[own] |= np.isin(units[own], known)
+    at, to, run_first = spans(covered(len(begins), from_word[gone], to_word[gone]), first)
     removed = []
-    for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        own, size = units[a:b], words[a:b]
-        known = np.isin(own, repeated[i]) if len(repeated[i]) else np.zeros(b - a, bool)
-        earlier = np.ones(b - a, bool)
-        earlier[np.unique(own, return_index=True)[1]] = False
-        long = size >= SHORTEST_UNIT
-        gone = (known | earlier) & long
-        runs = []
-        if gone.any():
-            joined = gone | ~long
-            at, to, _ = spans(joined, np.array([0, b - a]))
-            for s, e in zip(at.tolist(), to.tolist()):
-                inside = np.flatnonzero(gone[s:e])
-                if len(inside) and size[s + inside[0]:s + inside[-1] + 1].sum() >= least_words:
-                    runs.append((int(begins[a + s + inside[0]]), int(ends[a + s + inside[-1]])))
-        removed.append(runs)
+    for a, b in zip(run_first[:-1].tolist(), run_first[1:].tolist()):
+        runs: list[list[int]] = []
+        for s, e in zip(at[a:b].tolist(), to[a:b].tolist()):
+            if runs and s - runs[-1][1] < SHORTEST_UNIT:
+                runs[-1][1] = e
+            else:
+                runs.append([s, e])
+        removed.append([(int(begins[s]), int(ends[e - 1])) for s, e in runs if e - s >= least_words])
     return removed
 
 
