@@ -2,7 +2,8 @@
 
 The pages of a host are merged by element path. A branch whose contents recur on most of its pages,
 in the same layout, carries little information: its entropy-based importance is low and it is
-removed from every page, besides the elements that never hold an article's text.
+removed from every page, besides the elements that never hold an article's text. Copies of a page count
+once, and headings and paragraphs of an article stay even if they recur.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold an article's own words.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: A new element of the key closes an open one of the values.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
@@ -41,8 +44,9 @@ _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 
 @dataclass
 class Block:
-    """A run of text between block elements: its path, whether its place rules it out, its text."""
+    """A run of text between block elements: its element and path, whether its place rules it out, its text."""
 
+    element: str
     path: str
     chrome: bool
     article: bool
@@ -59,8 +63,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            _, path, chrome, article = stack[-1]
-            blocks.append(Block(path, chrome, article, text))
+            blocks.append(Block(*stack[-1], text))
 
     def close(k: int) -> None:
         end_block()
@@ -120,24 +123,29 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     Content importance is 1 less the mean entropy of the branch's distinct texts over its pages, in
     base of the number of pages: 0 if each text stands on every page. Presentation importance is the
-    entropy of the number of blocks that pages have there. The branch has the larger of both.
+    entropy of the number of blocks that pages have there. The branch has the larger of both. Pages of
+    a host that are equal outside menus and the like count as one.
     """
     def parse(batch: pa.RecordBatch):
-        rows = {"host": [], "branch": [], "content": [], "blocks": []}
+        rows = {"host": [], "page": [], "branch": [], "content": [], "blocks": []}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             found: dict[str, list[str]] = {}
-            for block in page_blocks(page or ""):
+            blocks = [b for b in page_blocks(page or "") if not b.chrome]
+            for block in blocks:
                 found.setdefault(block.path, []).append(block.text)
-            for path, texts in found.items():
-                for content in dict.fromkeys(texts):
-                    rows["host"].append(host)
-                    rows["branch"].append(branch(path))
-                    rows["content"].append(branch(content))
-                    rows["blocks"].append(len(texts) if content == texts[0] else 0)
-        yield pa.record_batch(rows, schema=pa.schema([("host", pa.string()), ("branch", pa.int64()), ("content", pa.int64()), ("blocks", pa.int32())]))
-
-    rows = map_columns(pages.select(host_of("url").alias("host"), "html"), parse, ["host", "html"],
-                       "host string, branch long, content long, blocks int")
+            at = [(branch(path), branch(content), len(texts) if content == texts[0] else 0)
+                  for path, texts in found.items() for content in dict.fromkeys(texts)]
+            rows["host"].append(host)
+            rows["page"].append(branch("\n".join(f"{b.path}\n{b.text}" for b in blocks)))
+            for k, name in enumerate(("branch", "content", "blocks")):
+                rows[name].append([x[k] for x in at])
+        yield pa.record_batch(rows, schema=pa.schema([("host", pa.string()), ("page", pa.int64()), ("branch", pa.list_(pa.int64())),
+                                                      ("content", pa.list_(pa.int64())), ("blocks", pa.list_(pa.int32()))]))
+
+    parsed = map_columns(pages.select(host_of("url").alias("host"), "html"), parse, ["host", "html"],
+                         "host string, page long, branch array<long>, content array<long>, blocks array<int>")
+    rows = (parsed.dropDuplicates(["host", "page"]).select("host", F.explode(F.arrays_zip("branch", "content", "blocks")).alias("at"))
+            .select("host", "at.branch", "at.content", "at.blocks"))
     # One row for each text of a branch, and one for each number of blocks, before both are summed.
     counted = rows.groupBy("host", "branch", "content", "blocks").count()
     texts = counted.groupBy("host", "branch", "content").agg(F.sum("count").alias("n"))
@@ -153,7 +161,8 @@ def main_texts(pages: DataFrame, least_importance: float = 0.2, least_pages: int
     """(page_id, url, text) of every page: its article's blocks, joined by blanks.
 
     Drops elements that never hold article text, and branches below ``least_importance`` on hosts
-    with at least ``least_pages`` pages of that branch. If a page has an article or main element,
+    with at least ``least_pages`` different pages of that branch, except headings and paragraphs inside
+    an article or main element. If a page has an article or main element,
     only text inside counts. A null page has an empty text; pages without a host form one site.
     """
     # Once written, its size is known: small, it is broadcast and no page is shuffled by its host.
@@ -167,7 +176,7 @@ def main_texts(pages: DataFrame, least_importance: float = 0.2, least_pages: int
             blocks, low_set = page_blocks(page or ""), set(low_branches or ())
             inside = any(b.article for b in blocks)
             texts.append(" ".join(b.text for b in blocks if not b.chrome and b.article == inside
-                                  and not (low_set and branch(b.path) in low_set)))
+                                  and (not low_set or b.article and b.element in PROSE or branch(b.path) not in low_set)))
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return map_columns(joined, extract, ["page_id", "url", "html", "low"], "page_id long, url string, text string")
