@@ -35,13 +35,13 @@ LOWER[0x41:0x5B] += 32
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, bytes, offsets) of consecutive rows with about ``size`` bytes.
+    """Yield (first row, end row, bytes, offsets) of consecutive rows with about ``size`` bytes, of strings or binaries.
 
     ``offsets`` has one entry more than there are rows and starts at 0. A null text is empty.
     """
     if not len(texts):
         return
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonbook.llm import (bpe, decontaminate, labelled, line_frequency, main_text, near_copies, passages, quality_rank,
-                            suffix_runs, token_files, toxicity)
+                            rank_bpe, suffix_runs, token_files, toxicity)
 from carbonbook.llm.tables import read_table, stored
 
 #: The id that ends each document in token files.
@@ -81,3 +81,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the bytes of every document that a string of 100 bytes repeats from an earlier place."""
     return suffix_runs.remove_repeated_bytes(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_by_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by the file of merge ranks, decode it again, and digest both."""
+    definition = rank_bpe.rank_definition()
+    encoded = rank_bpe.encode_texts(read_table(spark, folder, "documents"), definition)
+    return rank_bpe.decode_tokens(encoded, definition).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
