@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections import Counter
 
@@ -83,3 +84,46 @@ def similar_classes(texts: dict[int, str | None], threshold: float = 0.8) -> dic
                 lowest[at] = start
                 stack += links[at]
     return {k: (lowest[k], len(links[k])) for k in ids}
+
+
+def cheapest_repair(turns: list[tuple[int | None, str, str]]) -> tuple[int, str, list[tuple[str, str]]]:
+    """Try all edits of ordered turns, the cheapest first: (cost, audit, repaired turns)."""
+    moves = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
+    seen, marked = set(), []
+    for _, role, text in turns:
+        shown = text.rstrip("\t\n\x0b\x0c\r ")
+        marked.append((role, text, not shown or (role, text) in seen, bool(shown) and shown[-1] not in ".!?"))
+        seen.add((role, text))
+    queue, done = [(0, "", 0, 0, ())], set()
+    while queue:
+        cost, audit, i, state, out = heapq.heappop(queue)
+        if i == len(marked) and state in (0, 3):
+            return cost, audit, list(out)
+        if (i, state) in done:
+            continue
+        done.add((i, state))
+        speakers = [(name, moves[state, name[0]]) for name in ("user", "assistant") if (state, name[0]) in moves]
+        for name, then in speakers:
+            heapq.heappush(queue, (cost + 2, audit + "I", i, then, (*out, (name, ""))))
+        if i < len(marked):
+            role, text, dropped, cut = marked[i]
+            heapq.heappush(queue, (cost + 3, audit + "D", i + 1, state, out))
+            if not dropped:
+                for name, then in speakers:
+                    heapq.heappush(queue, (cost + 2 + cut, audit + "R", i + 1, then, (*out, (name, text))))
+                if (state, role[:1]) in moves:
+                    heapq.heappush(queue, (cost + cut, audit + "K", i + 1, moves[state, role[:1]], (*out, (role, text))))
+    raise AssertionError("no repair")
+
+
+def hard_negatives(rows: list[tuple[int, int, list[int]]], anchors: set[int]) -> set[tuple[int, int, int, int, int, int]]:
+    """All pairs of (id, label, vector) rows, scored and sorted."""
+    score = lambda a, b: sum(x * y for x, y in zip(a, b))
+    out = set()
+    for anchor, label, vector in rows:
+        if anchor in anchors:
+            ranked = sorted((-score(vector, v), i, other) for i, other, v in rows if i != anchor)
+            for best, positive, _ in [r for r in ranked if r[2] == label][:5]:
+                fits = [(i, -s) for s, i, other in ranked if other != label and 30 * -best <= 100 * -s <= 90 * -best]
+                out |= {(anchor, positive, k + 1, i, -best, s) for k, (i, s) in enumerate(fits[:10])}
+    return out
