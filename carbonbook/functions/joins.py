@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,34 @@ def join_optional(rows: DataFrame, lookup: DataFrame, keys: list[str], optional:
 def catalog_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a lookup built from the catalog alone: its size is that of the catalog file."""
     return F.broadcast(df)
+
+
+# Keys looked for when a table is checked for busy ones, and those the check keeps track of.
+BUSY_KEYS, TRACKED_KEYS = 100, 10_000
+
+
+def busy_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """Keys that hold a large part of a shuffle partition's share of ``rows``, with the parts to cut them into.
+
+    One pass over the key column finds the most frequent values with a sketch of fixed size. Parts are a
+    quarter of an average partition.
+    """
+    top, total = rows.agg(F.expr(f"approx_top_k(`{key}`, {BUSY_KEYS}, {TRACKED_KEYS})"), F.count(F.lit(1))).first()
+    part = max(1.0, total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 4)
+    return {item["item"]: math.ceil(item["count"] / part) for item in top or [] if item["item"] is not None and item["count"] > part}
+
+
+def join_busy(rows: DataFrame, lookup: DataFrame, keys: list[str], busy_key: str, busy: dict[int, int], spread_by: list[str],
+              how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where a few values of ``busy_key`` are in very many rows.
+
+    Rows of a busy value are spread over its parts by a hash of the columns ``spread_by``, and the lookup's
+    row is repeated for each part, so no task gets all of them. Other values are joined as usual.
+    """
+    if not busy:
+        return rows.join(lookup, keys, how)
+    known = F.create_map(*[F.lit(v) for pair in busy.items() for v in pair])
+    parts = F.coalesce(F.try_element_at(known, F.col(busy_key)), F.lit(1))
+    spread = rows.withColumn("_cb_part", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
+    repeated = lookup.withColumn("_cb_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(repeated, [*keys, "_cb_part"], how).drop("_cb_part")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from carbonbook.operators import analysis as an
 from carbonbook.operators import catalog as cat
 from carbonbook.operators import flat as fl
+from carbonbook.operators import quarantine as qu
 from carbonbook.operators import star as st
+from carbonbook.plans import stored_runs
 from carbonbook.plans.exports import export_flat, export_reports
 from carbonbook.plans.flat import compile_flat, flat_report_plan, flat_reports
 from carbonbook.plans.star import compile_star, compile_star_reports as compile_star_reports_to
@@ -265,6 +267,12 @@ def flat_report_plan_job(spark: SparkSession, star_path: str) -> DataFrame:
     return spark.createDataFrame(list(plan.items()), "report string, produced boolean")
 
 
+def quarantine_star_tables(spark: SparkSession, star_path: str, target: str | None = None) -> DataFrame:
+    """Split off rows that no report can use, with their reasons; (source_table, reason, rows, total)."""
+    star, _ = load(spark, star_path)
+    return qu.quarantine(star, ReportSink(spark, target or run_folder(spark, "quarantine")))
+
+
 # Whole compiles, writes and copies --------------------------------------------------------------
 
 def compile_star_reports(spark: SparkSession, star_path: str, target: str | None = None,
@@ -310,6 +318,16 @@ def compile_flat_reports(spark: SparkSession, star_path: str, target: str | None
     return _compile_flat_run(spark, star_path, target or run_folder(spark, "flat_reports")).counts()
 
 
+def compile_stored_flat_run(spark: SparkSession, root: str, title: str, catalog_path: str | None = None) -> DataFrame:
+    """Compile the flat run called ``title`` from its stored tables alone; (report, rows, total)."""
+    return stored_runs.compile_stored_flat_run(spark, root, title, read_catalog(spark, catalog_path))
+
+
+def compile_stored_batches(spark: SparkSession, root: str, batches: list[int], catalog_path: str | None = None) -> DataFrame:
+    """Compile stored batches by their numbers; (batch, report, rows, total)."""
+    return stored_runs.compile_stored_batches(spark, root, batches, read_catalog(spark, catalog_path))
+
+
 def export_star_reports(spark: SparkSession, star_path: str, target: str | None = None,
                         schema: str | None = None) -> DataFrame:
     """Compile the star reports, then copy every ``v_`` table to ``target``; (report, rows)."""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonbook.functions.joins import join_optional
+from carbonbook.functions.joins import busy_keys, join_busy, join_optional
 from carbonbook.functions.labels import previous, q
 from carbonbook.operators.star import location_labels
 from carbonbook.sources.star import StarTables, check_classifier_names, read_if_present
@@ -118,7 +118,9 @@ def raw_fluxes(star: StarTables) -> DataFrame:
     events = star.disturbancedimension.select(
         *p, F.col("id").alias("disturbancedimid"), "previouslocationdimid",
         F.col("disturbancetypedimid").alias("_cb_dt"), F.lit(True).alias("_cb_event"))
-    rows = (star.fluxes.join(location_labels(star), [*p, "locationdimid"])
+    # Every flux keeps its own row, so those of a busy location cannot be summed before the join.
+    rows = (join_busy(star.fluxes, location_labels(star), [*p, "locationdimid"], "locationdimid",
+                      busy_keys(star.fluxes, "locationdimid"), ["disturbancedimid", "poolsrcdimid", "pooldstdimid", "fluxvalue"])
             .join(src, "poolsrcdimid").join(dst, "pooldstdimid"))
     # Events take their type and previous labels first, so the fluxes meet them in one join.
     events = (events.join(_prev_labels(star), [*p, "previouslocationdimid"], "left")

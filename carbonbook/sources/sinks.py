@@ -19,17 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from carbonbook.sources.star import read_if_present
+
+# What the reports measure; a report's total sums the first of these columns that it has.
+MEASURES = ("flux_tc", "pool_tc", "dist_area", "area")
+
 
 class ReportSink:
-    """Writes report tables to one target and reads them back for later stages."""
+    """Writes report tables to one target and reads them back for later stages.
+
+    A ``suffix``, such as a batch number, is added to each table's name in the target only.
+    """
 
     def __init__(self, spark: SparkSession, target: str, partition_by: list[str] | tuple = (),
-                 jdbc_options: dict | None = None, schema: str | None = None):
+                 jdbc_options: dict | None = None, schema: str | None = None, suffix: str = ""):
         self.spark = spark
         self.target = target
         self.partition_by = list(partition_by)
         self.jdbc_options = dict(jdbc_options or {})
         self.schema = schema
+        self.suffix = suffix
         self.written: list[str] = []
 
     def _kind(self) -> str:
@@ -41,6 +50,7 @@ class ReportSink:
 
     def location(self, name: str) -> str:
         kind = self._kind()
+        name += self.suffix
         if kind == "parquet":
             base = self.target.rstrip("/")
             return f"{base}/{self.schema}/{name}" if self.schema else f"{base}/{name}"
@@ -90,6 +100,16 @@ class ReportSink:
         except AnalysisException:
             return False
 
+    def open(self, name: str) -> DataFrame | None:
+        """A stored table, or None where there is none. Files may also be called ``<name>.parquet``."""
+        kind, loc = self._kind(), self.location(name)
+        if kind == "table":
+            return self.spark.table(loc) if self.spark.catalog.tableExists(loc) else None
+        if kind == "parquet":
+            found = read_if_present(self.spark, loc)
+            return found if found is not None else read_if_present(self.spark, f"{loc}.parquet")
+        raise ValueError("stored runs are opened from folders or catalog databases")
+
     def names(self) -> list[str]:
         """The tables of a folder or catalog database, sorted by name."""
         kind = self._kind()
@@ -97,7 +117,7 @@ class ReportSink:
             found = [t.name for t in self.spark.catalog.listTables(self.target[len("table:"):] or None) if not t.isTemporary]
         elif kind == "parquet":
             jvm = self.spark.sparkContext._jvm
-            folder = jvm.org.apache.hadoop.fs.Path(self.location("").rstrip("/"))
+            folder = jvm.org.apache.hadoop.fs.Path("/".join(filter(None, [self.target.rstrip("/"), self.schema])))
             files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
             found = [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()]
         else:
@@ -114,6 +134,18 @@ class ReportSink:
             return self.spark.createDataFrame([], "report string, rows bigint")
         return reduce(DataFrame.unionByName, parts)
 
+    def totals(self, names: list[str] | None = None) -> DataFrame:
+        """(report, rows, total) per written table: its rows and the sum of what it measures, null if nothing."""
+        parts = []
+        for name in self.written if names is None else names:
+            table = self.read(name)
+            measure = next((F.col(c).cast("double") for c in MEASURES if c in table.columns), F.lit(None).cast("double"))
+            parts.append(table.agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("total"))
+                         .select(F.lit(name).alias("report"), "rows", "total"))
+        if not parts:
+            return self.spark.createDataFrame([], "report string, rows bigint, total double")
+        return reduce(DataFrame.unionByName, parts)
+
     def partition_counts(self, names: list[str] | None = None) -> DataFrame:
         """(partition columns..., report, rows) per written table and partition."""
         names = names if names is not None else self.written

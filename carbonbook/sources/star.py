@@ -75,6 +75,10 @@ class StarTables:
     def has(self, name: str) -> bool:
         return name in self.tables
 
+    def only_required(self) -> "StarTables":
+        """Without the error tables."""
+        return replace(self, tables={name: self.tables[name] for name in REQUIRED_TABLES})
+
     def with_tables(self, **changes: DataFrame) -> "StarTables":
         return replace(self, tables={**self.tables, **changes})
 

@@ -48,12 +48,20 @@ def _close(a, b) -> bool:
 
 def same_rows(df, folder: str, sql: str, check_columns: bool = True) -> None:
     """Assert that ``df`` and ``sql`` give the same multiset of rows (floats to 1e-9 relative)."""
-    got_cols = df.columns
-    got = [tuple(r) for r in df.collect()]
     cols, want = duck(folder, sql)
     if check_columns:
-        assert got_cols == cols, f"columns differ:\n{got_cols}\n{cols}"
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
+        assert df.columns == cols, f"columns differ:\n{df.columns}\n{cols}"
+    _same([tuple(r) for r in df.collect()], want)
+
+
+def assert_same(got, want) -> None:
+    """Assert that two DataFrames have the same columns and multiset of rows."""
+    assert got.columns == want.columns
+    _same([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def _same(got: list[tuple], want: list[tuple]) -> None:
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
     for g, w in zip(got, want):
