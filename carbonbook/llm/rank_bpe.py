@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carbonbook.llm.flat import RangeHash, list_array, map_columns, mix, text_slices
-
-REMEMBERED_WORDS = 300_000
+from carbonbook.llm.flat import list_array, map_columns, text_slices
+from carbonbook.llm.remembered import RememberedWords, range_positions
 
 # Character classes, in the order of the first symbols below.
 _LETTER, _NUMBER, _OTHER, _BLANK = range(4)
@@ -140,12 +139,6 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[begins[previous, symbols]]
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The positions of consecutive ranges, one after the other."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
-
-
 class RankCoder:
     """Encodes and decodes with the ranks of a rank file (base64 token and rank on each line)."""
 
@@ -155,11 +148,8 @@ class RankCoder:
         for token, rank in self.ranks.items():
             pieces[rank] = token
         self.pieces = pa.array(pieces, pa.large_binary())
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.sizes = np.array(list(map(len, pieces)), np.int64)
+        self.words = RememberedWords(self.merge_all)
 
     def merge(self, word: bytes) -> list[int]:
         """Join the neighbouring pieces of the lowest rank, the leftmost first, while any pair has a rank."""
@@ -184,43 +174,24 @@ class RankCoder:
             i = end[i]
         return found
 
+    def merge_all(self, words: list[bytes]) -> tuple[list[int], list[int]]:
+        found = list(map(self.merge, words))
+        return [i for ids in found for i in ids], list(map(len, found))
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode texts that lie from one offset to the next.
 
-        Returns all ids, the byte at which each begins (and the end), and the index of each text's first id.
+        Returns all ids, the byte at which each begins (and the end), and the index of each text's first id
+        (and their number).
         """
         starts = word_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))[:len(starts)]
-        if len(self.place) > REMEMBERED_WORDS:
-            self.forget()
-        keys, sample, word = np.unique(mix(RangeHash(data).of(starts, ends)), return_index=True, return_inverse=True)
-        raw, new = data.tobytes(), []
-        places = np.empty(len(keys), np.int64)
-        for i, key in enumerate(keys.tolist()):
-            place = self.place.get(key)
-            if place is None:
-                place = self.place[key] = len(self.place)
-                new.append(self.merge(raw[starts[sample[i]]:ends[sample[i]]]))
-            places[i] = place
-        self.ids = np.concatenate([self.ids, np.array([i for ids in new for i in ids], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
-        place = places[word]
-        counts = self.ends[place + 1] - self.ends[place]
-        ids = self.ids[_ranges(self.ends[place], counts)]
-        text, bounds = self.decode(ids)
-        if text != raw:  # two words share a hash
-            merged = [self.merge(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            ids = np.array([i for w in merged for i in w], np.uint32)
-            bounds = self.decode(ids)[1]
-        return ids, bounds, np.searchsorted(bounds[:-1], offsets)
-
-    def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bytes that the ids stand for, and where each id's bytes begin (and the end)."""
-        if not len(ids):
-            return b"", np.zeros(1, np.int64)
-        found = self.pieces.take(pa.array(ids))
-        bounds = np.frombuffer(found.buffers()[1], np.int64)[:len(ids) + 1]
-        return (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[:bounds[-1]], bounds
+        ids, _ = self.words.find(data, starts, np.append(starts[1:], len(data))[:len(starts)])
+        bounds = np.append(0, np.cumsum(self.sizes[ids]))
+        return ids, bounds, np.append(np.searchsorted(bounds[:-1], offsets[:-1]), len(ids))
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        return self.pieces.take(pa.array(ids)).buffers()[2].to_pybytes() if len(ids) else b""
 
 
 _coders: dict[int, RankCoder] = {}
@@ -253,11 +224,10 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         coder = _coder(shared.value)
         for first, end, data, offsets in text_slices(batch.column(1)):
             ids, bounds, heads = coder.encode(data, offsets)
-            heads[-1] = len(ids)
             sizes = np.diff(heads)
             raw = ids.astype("<u4").tobytes()
             tokens = [raw[4 * a:4 * b] for a, b in zip(heads[:-1].tolist(), heads[1:].tolist())]
-            kept = _ranges(heads[:-1], sizes + 1)
+            kept = range_positions(heads[:-1], sizes + 1)
             places = (bounds[kept] - np.repeat(offsets[:-1], sizes + 1)).astype(np.int32)
             yield pa.record_batch([batch.column(0).slice(first, end - first), pa.array(tokens, pa.binary()),
                                    list_array(places, sizes + 1)], names=["doc_id", "tokens", "offsets"])
@@ -273,7 +243,7 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
         coder = _coder(shared.value)
         for first, end, data, _ in text_slices(batch.column(1)):
             rows = batch.slice(first, end - first)
-            text, _ = coder.decode(np.frombuffer(data.tobytes(), "<u4"))
+            text = coder.decode(np.frombuffer(data.tobytes(), "<u4"))
             places = rows.column(2)
             ends = np.cumsum([places[i][-1].as_py() if places[i].is_valid else 0 for i in range(len(places))]).tolist()
             texts = [text[a:b] for a, b in zip([0, *ends[:-1]], ends)]

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carbonbook.llm.flat import map_columns, text_slices
+from carbonbook.llm.flat import LOWER, NOT_BLANK, map_columns, text_slices
+from carbonbook.llm.remembered import RememberedWords
 from carbonbook.llm.tables import stored
 from carbonbook.session import run_folder
 
@@ -33,10 +34,13 @@ from carbonbook.session import run_folder
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEK_MAGIC, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 READ_BYTES = 4_000_000
-REMEMBERED_CHUNKS = 250_000
-#: Python splits at these four control characters, the tokenizer does not.
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")
-_BLANKS = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+REMEMBERED_WORDS = 1_000_000
+#: Kinds of bytes: blanks, ASCII letters and digits, marks that may follow or precede them, and the rest.
+_PLAIN, _MARK, _REST = 1, 5, 2
+_MARKS = b'.,;:!?()"'
+_KIND = np.where(NOT_BLANK, _REST, 0).astype(np.uint8)
+_KIND[[i for i in range(128) if chr(i).isalnum()]] = _PLAIN
+_KIND[list(_MARKS)] = _MARK
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -95,33 +99,41 @@ def read_file(source: pa.NativeFile, wanted: set[int] | None = None) -> Iterator
         k = last + 1
 
 
-class ChunkEncoder:
-    """Encodes with the tokenizers library, asking it once for each run of visible characters.
+class WordEncoder:
+    """Encodes with the tokenizers library, asking it once for each distinct word.
 
-    Only for tokenizers that split at white space and drop it.
+    Only for tokenizers that lower-case, split at white space and drop it, and split between letters or
+    digits and other signs. Texts are cut at ASCII blanks, and between an ASCII letter or digit and the marks
+    of ``_MARKS``; what stands between two cuts encodes alone as it does in the text.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.words = RememberedWords(self.encode_words, REMEMBERED_WORDS)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        cut = [_BLANKS.sub(" ", t).strip(" ").split(" ") if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = [c for c in set().union(*cut) if c not in self.known]
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), side="right")).tolist()
-            self.known.update((chunk, ids[a:b]) for chunk, a, b in zip(new, [0, *ends], ends))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+    def encode_words(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False)
+        return found.ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
 
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The ids of each text that lies from one offset to the next, as little-endian 32-bit integers."""
+        if b"<|" not in data.tobytes():  # special tokens are told by their case
+            data = LOWER[data]
+        kind = _KIND[data]
+        before = np.append(np.uint8(0), kind[:-1])
+        before[offsets[:-1][np.diff(offsets) > 0]] = 0
+        begins = (kind > 0) & ((before == 0) | (kind + before == _PLAIN + _MARK))
+        stops = np.append(begins[1:] | (kind[1:] == 0), True)[:len(kind)]
+        starts = np.flatnonzero(begins)
+        ids, counts = self.words.find(data, starts, np.flatnonzero((kind > 0) & stops) + 1)
+        heads = 4 * np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
+        raw = ids.astype("<u4").tobytes()
+        return [raw[a:b] for a, b in zip(heads[:-1].tolist(), heads[1:].tolist())]
 
-_encoders: dict[int, ChunkEncoder] = {}
+
+_encoders: dict[int, WordEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -136,7 +148,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _encoders.setdefault(hash(shared.value), _encoders.get(hash(shared.value)) or ChunkEncoder(shared.value))
+        coder = _encoders.setdefault(hash(shared.value), _encoders.get(hash(shared.value)) or WordEncoder(shared.value))
         end = np.array([end_id], "<u4").tobytes()
 
         def documents(first: pa.RecordBatch):
@@ -144,9 +156,8 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
                 yield from encoded(batch)
 
         def encoded(batch: pa.RecordBatch):
-            for a, b, _, _ in text_slices(batch.column(1)):
-                texts = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
-                yield from zip(batch.column(0).slice(a, b - a).to_pylist(), (ids + end for ids in coder.encode(texts)))
+            for a, b, data, offsets in text_slices(batch.column(1)):
+                yield from zip(batch.column(0).slice(a, b - a).to_pylist(), (ids + end for ids in coder.encode(data, offsets)))
 
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
@@ -187,7 +198,7 @@ def read_token_files(files: DataFrame, wanted: list[int] | None = None) -> DataF
                         rows = []
             yield _rows(rows)
 
-    return map_columns(placed.repartition(F.col("part")), read, ["path", "before"], "doc_id long, start long, tokens binary")
+    return map_columns(placed.repartition(files.count() or 1, "part"), read, ["path", "before"], "doc_id long, start long, tokens binary")
 
 
 def _rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
