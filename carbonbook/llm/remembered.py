@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -22,7 +22,7 @@ class RememberedWords:
     When more than ``most`` words are known, all are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[list[int], list[int]]], most: int = 300_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[Sequence[int], Sequence[int]]], most: int = 300_000):
         self.encode, self.most = encode, most
         self.forget()
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carbonbook.llm.flat import LOWER, NOT_BLANK, map_columns, text_slices
-from carbonbook.llm.remembered import RememberedWords
+from carbonbook.llm.remembered import RememberedWords, range_positions
 from carbonbook.llm.tables import stored
 from carbonbook.session import run_folder
 
@@ -34,7 +34,7 @@ from carbonbook.session import run_folder
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEK_MAGIC, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 READ_BYTES = 4_000_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS, LINE_WORDS = 1_000_000, 500
 #: Kinds of bytes: blanks, ASCII letters and digits, marks that may follow or precede them, and the rest.
 _PLAIN, _MARK, _REST = 1, 5, 2
 _MARKS = b'.,;:!?()"'
@@ -111,11 +111,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words = RememberedWords(self.encode_words, REMEMBERED_WORDS)
 
-    def encode_words(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
-        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False)
-        return found.ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        sizes = np.empty(len(texts), np.int64)
+        # Words of letters only end in one id that closes a word, so a line of them is faster than a list.
+        chosen = [texts[i] for i in order[:plain.sum()]]
+        lines = [" ".join(chosen[i:i + LINE_WORDS]) for i in range(0, len(chosen), LINE_WORDS)]
+        ids = [i for line in lines for i in self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids]
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(chosen):  # the tokenizer takes some letter apart
+            order, chosen, ids, ends = np.arange(len(texts)), [], [], np.empty(0, np.int64)
+        found = self.tokenizer.encode([texts[i] for i in order[len(chosen):]], is_pretokenized=True, add_special_tokens=False)
+        sizes[order] = np.append(np.diff(ends, prepend=0), np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts) - len(chosen)))
+        starts = np.empty(len(texts), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.array(ids + found.ids, np.uint32)[range_positions(starts, sizes)], sizes
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The ids of each text that lies from one offset to the next, as little-endian 32-bit integers."""
