@@ -442,3 +442,77 @@ def compare_scenarios(baseline: DataFrame, scenario: DataFrame) -> DataFrame:
               .withColumn("difference_tc", F.col("scenario_tc") - F.col("baseline_tc")))
     so_far = Window.partitionBy("indicator").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     return totals.withColumn("cumulative_difference_tc", F.sum("difference_tc").over(so_far))
+
+
+# Tonnes of gas in a tonne of carbon, by molar mass, and tonnes of CO2 that have the effect of a tonne of gas.
+# Carbon monoxide counts as the carbon dioxide that it turns into.
+GAS_PER_CARBON = {"co2_t": 44 / 12, "co_t": 28 / 12, "ch4_t": 16 / 12}
+CO2_EQUIVALENT = {"co2_t": 1.0, "co_t": 44 / 28, "ch4_t": 28.0}
+GAS_INDICATORS = {"co2_t": "Total CO2 Emissions", "co_t": "Total CO Emissions", "ch4_t": "Total CH4 Emissions"}
+
+
+def greenhouse_gas_balance(changes: DataFrame) -> DataFrame:
+    """Gas masses and their net CO2 equivalent per simulated year and land class; positive for a source.
+
+    Uptake is net primary production. A year and land class needs at least one of the four indicators; the
+    others count as 0.
+    """
+    def carbon(indicator: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("indicator") == indicator, F.col("flux_tc"))), F.lit(0.0))
+
+    gases = [(carbon(name) * GAS_PER_CARBON[gas]).alias(gas) for gas, name in GAS_INDICATORS.items()]
+    masses = (changes.where((F.col("year") > 0) & F.col("indicator").isin("NPP", *GAS_INDICATORS.values()))
+              .groupBy("year", "unfccc_land_class").agg((carbon("NPP") * GAS_PER_CARBON["co2_t"]).alias("uptake_co2_t"), *gases))
+    emitted = reduce(lambda a, b: a + b, [F.col(gas) * factor for gas, factor in CO2_EQUIVALENT.items()])
+    return masses.withColumn("net_co2e_t", emitted - F.col("uptake_co2_t"))
+
+
+def error_impact(star: StarTables, labels: DataFrame, stock_pools: DataFrame) -> DataFrame:
+    """Land and carbon stock that each error touches in a simulated year, and their shares of the whole year.
+
+    Errors with equal module and text are one. A location counts once for an error however often it is linked,
+    with its own area; one with several errors counts for each.
+    """
+    stocks = (star.pools.join(stock_pools, "poolid", "left_semi").groupBy("locationdimid")
+              .agg(F.sum(F.col("poolvalue").cast("double")).alias("stock_tc")))
+    areas = star.locationdimension.select(F.col("id").alias("locationdimid"), F.col("area").cast("double").alias("area"))
+    places = (labels.where("year > 0").select("locationdimid", "year").join(areas, "locationdimid").join(stocks, "locationdimid", "left")
+              .fillna(0.0, ["stock_tc"]))
+    whole = places.groupBy("year").agg(F.sum("area").alias("_area"), F.sum("stock_tc").alias("_stock"))
+    errors = star.errordimension.select(F.col("id").alias("errordimid"), "module", "error")
+    touched = (star.locationerrordimension.select("locationdimid", "errordimid").distinct().join(errors, "errordimid")
+               .select("locationdimid", "module", "error").distinct().join(places, "locationdimid"))
+    sums = touched.groupBy("year", "module", "error").agg(F.count(F.lit(1)).alias("locations"), F.sum("area").alias("area"),
+                                                          F.sum("stock_tc").alias("stock_tc"))
+    return sums.join(whole, "year").select("year", "module", "error", "locations", "area", F.try_divide("area", "_area").alias("area_share"),
+                                           "stock_tc", F.try_divide("stock_tc", "_stock").alias("stock_share"))
+
+
+def carbon_source_periods(changes: DataFrame, region: list[str]) -> DataFrame:
+    """The longest runs of consecutive years in which a region's net biome production is below 0.
+
+    ``ongoing`` tells whether a run lasts to the last year with production anywhere.
+    """
+    nbp = changes.where((F.col("indicator") == "NBP") & (F.col("year") > 0))
+    keys = [q(c) for c in region]
+    losses = nbp.groupBy(*keys, "year").agg(F.sum("flux_tc").alias("nbp_tc")).where("nbp_tc < 0")
+    # Within a run, the year and its rank rise together.
+    run = F.col("year") - F.row_number().over(Window.partitionBy(*keys).orderBy("year"))
+    periods = losses.withColumn("_run", run).groupBy(*keys, "_run").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).cast("int").alias("years"),
+        F.sum("nbp_tc").alias("nbp_tc"))
+    return periods.drop("_run").withColumn("ongoing", F.col("last_year") == nbp.agg(F.max("year")).scalar())
+
+
+def disturbance_return_intervals(disturbed: DataFrame, ages: DataFrame, zone: str) -> DataFrame:
+    """How often an area as large as a zone is disturbed, by disturbance type.
+
+    The zone's area is summed over all simulated years, also those without such a disturbance.
+    """
+    areas = disturbed.where("year > 0").groupBy(q(zone), "disturbance_code", "disturbance_type").agg(F.sum("dist_area").alias("dist_area"))
+    zones = ages.where("year > 0").groupBy(q(zone).alias("_zone")).agg(F.sum("area").alias("_years"))
+    years = F.coalesce("_years", F.lit(0.0))
+    return areas.join(zones, F.col(f"`{zone}`").eqNullSafe(F.col("_zone")), "left").select(
+        q(zone), "disturbance_code", "disturbance_type", "dist_area", years.alias("area_years"),
+        F.try_divide("dist_area", years).alias("yearly_share"),
+        F.when(years != 0, F.try_divide(years, "dist_area")).alias("return_interval_years"))

@@ -6,7 +6,9 @@ Written for the six classifiers of ``star_sql`` and the default catalog.
 from __future__ import annotations
 
 from carbonbook.operators.flat_sql import FLAT_CTES
-from carbonbook.operators.star_sql import ALL_CTES, CLASSIFIERS, DISTURBANCE_FLUXES_SQL, FLUX_CTES, POOL_INDICATORS_SQL
+from carbonbook.operators.star_sql import (
+    ALL_CTES, CLASSIFIERS, DISTURBANCE_FLUXES_SQL, FLUX_CTES, POOL_INDICATORS_SQL, TOTAL_DISTURBED_AREAS_SQL,
+)
 
 C = ", ".join(CLASSIFIERS)
 LABEL = f"{C}, unfccc_land_class, year, age_range"
@@ -219,3 +221,39 @@ s AS (
            COALESCE(SUM(area * after) FILTER (WHERE known), 0.0) AS after_tc
     FROM e GROUP BY ALL)
 SELECT *, (after_tc - before_tc) / NULLIF(dist_area, 0) AS change_tc_per_ha FROM s"""
+
+
+GREENHOUSE_GAS_BALANCE_SQL = f"""{FLUX_CTES},
+g AS (
+    SELECT year, unfccc_land_class, COALESCE(SUM(flux_tc) FILTER (WHERE indicator = 'NPP'), 0) * 44 / 12 AS uptake_co2_t,
+           COALESCE(SUM(flux_tc) FILTER (WHERE indicator = 'Total CO2 Emissions'), 0) * 44 / 12 AS co2_t,
+           COALESCE(SUM(flux_tc) FILTER (WHERE indicator = 'Total CO Emissions'), 0) * 28 / 12 AS co_t,
+           COALESCE(SUM(flux_tc) FILTER (WHERE indicator = 'Total CH4 Emissions'), 0) * 16 / 12 AS ch4_t
+    FROM stock WHERE year > 0 AND indicator IN ('NPP', 'Total CO2 Emissions', 'Total CO Emissions', 'Total CH4 Emissions') GROUP BY ALL)
+SELECT *, co2_t + co_t * 44 / 28 + ch4_t * 28 - uptake_co2_t AS net_co2e_t FROM g"""
+
+ERROR_IMPACT_SQL = f"""{ALL_CTES},
+place AS (
+    SELECT L.year, d.id, d.area, COALESCE((SELECT SUM(poolvalue) FROM pools p WHERE p.locationdimid = d.id
+               AND p.poolid IN (SELECT pool_id FROM pool_members WHERE indicator = 'Total Ecosystem')), 0) AS stock
+    FROM L JOIN locationdimension d ON d.id = L.locationdimid WHERE L.year > 0),
+whole AS (SELECT year, SUM(area) AS area, SUM(stock) AS stock FROM place GROUP BY ALL),
+touched AS (SELECT DISTINCT k.locationdimid, e.module, e.error FROM locationerrordimension k JOIN errordimension e ON e.id = k.errordimid)
+SELECT p.year, t.module, t.error, COUNT(*) AS locations, SUM(p.area) AS area, SUM(p.area) / NULLIF(ANY_VALUE(w.area), 0) AS area_share,
+       SUM(p.stock) AS stock_tc, SUM(p.stock) / NULLIF(ANY_VALUE(w.stock), 0) AS stock_share
+FROM touched t JOIN place p ON p.id = t.locationdimid JOIN whole w ON w.year = p.year GROUP BY ALL"""
+
+CARBON_SOURCE_PERIODS_SQL = f"""{FLUX_CTES},
+n AS (SELECT admin_unit, eco_zone, year, SUM(flux_tc) AS v FROM stock WHERE indicator = 'NBP' AND year > 0 GROUP BY ALL),
+s AS (SELECT *, year - ROW_NUMBER() OVER (PARTITION BY admin_unit, eco_zone ORDER BY year) AS run FROM n WHERE v < 0)
+SELECT admin_unit, eco_zone, MIN(year) AS first_year, MAX(year) AS last_year, COUNT(*) AS years, SUM(v) AS nbp_tc,
+       MAX(year) = (SELECT MAX(year) FROM n) AS ongoing
+FROM s GROUP BY admin_unit, eco_zone, run"""
+
+DISTURBANCE_RETURN_INTERVALS_SQL = f"""{FLUX_CTES},
+d AS (SELECT eco_zone, disturbance_code, disturbance_type, SUM(dist_area) AS dist_area
+      FROM ({TOTAL_DISTURBED_AREAS_SQL}) WHERE year > 0 GROUP BY ALL),
+z AS (SELECT eco_zone, SUM(area) AS area FROM ages WHERE year > 0 GROUP BY ALL)
+SELECT d.*, COALESCE(z.area, 0) AS area_years, d.dist_area / NULLIF(z.area, 0) AS yearly_share,
+       CASE WHEN z.area <> 0 THEN z.area / NULLIF(d.dist_area, 0) END AS return_interval_years
+FROM d LEFT JOIN z ON z.eco_zone IS NOT DISTINCT FROM d.eco_zone"""

@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 
 from carbonbook.operators import star as st
 from carbonbook.sources.catalog import Catalog
+from carbonbook.sources.sinks import ReportSink
 from carbonbook.sources.star import StarTables
 
 
-def write_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Replace the partitions of ``target`` present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
-
-
-def clear_partition(like: DataFrame, target: str, values: dict[str, object]) -> None:
-    """Replace one partition by an empty one with the other columns of ``like``."""
-    folder = "/".join([target.rstrip("/"), *(f"{k}={v}" for k, v in values.items())])
-    like.drop(*values).limit(0).write.mode("overwrite").parquet(folder)
+def replace_partitions(df: DataFrame, target: str, partition_by: list[str], replaces: list[tuple] = ()) -> None:
+    """Replace the partitions of ``target`` present in ``df`` and those in ``replaces``; other partitions stay."""
+    folder, name = target.rstrip("/").rsplit("/", 1)
+    ReportSink(df.sparkSession, folder, partition_by, replaces=replaces).write(name, df, read_back=False)
 
 
 def read_partitioned(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
@@ -37,10 +32,7 @@ def merge_batch_report(report: DataFrame, target: str, batch_col: str = "batch",
     Every earlier row of that batch is replaced; rows of other batches are untouched. With ``batch``
     given, a report without rows empties that batch.
     """
-    if batch is not None and report.isEmpty():
-        clear_partition(report, target, {batch_col: batch})
-    else:
-        write_partitions(report, target, [batch_col])
+    replace_partitions(report, target, [batch_col], [] if batch is None else [(batch,)])
 
 
 def refresh_report_years(spark: SparkSession, star: StarTables, catalog: Catalog, new_fluxes: DataFrame,
@@ -61,12 +53,8 @@ def refresh_report_years(spark: SparkSession, star: StarTables, catalog: Catalog
     flux = st.flux_indicators(spark, scoped, catalog)
     agg = st.flux_aggregates(spark, scoped, catalog, flux)
     changes = st.stock_changes(spark, scoped, catalog, agg)
-    write_partitions(changes, target, [*p, "year"])
-    stored = read_partitioned(spark, target, changes.columns)
-    current = changes.select(*p, "year").distinct()
-    emptied = years.where("year > 0").join(current, [*p, "year"], "left_anti").join(stored, [*p, "year"], "left_semi")
-    for row in emptied.collect():  # one row a simulated year: none of its strata has a positive total any more
-        clear_partition(changes, target, {k: row[k] for k in [*p, "year"]})
+    # One row a simulated year; some may have no stratum with a positive total any more.
+    replace_partitions(changes, target, [*p, "year"], [tuple(row) for row in years.collect()])
     return read_partitioned(spark, target, changes.columns)
 
 

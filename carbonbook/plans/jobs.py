@@ -457,6 +457,32 @@ def disturbance_carbon_by_pool_collection(spark: SparkSession, star_path: str) -
 def disturbance_stock_effect(spark: SparkSession, star_path: str) -> DataFrame:
     """Total ecosystem carbon of disturbed land before and after the event."""
     star, catalog = load(spark, star_path)
+    return an.disturbance_stock_effect(star, _ecosystem_pools(spark, star, catalog))
+
+
+def _ecosystem_pools(spark: SparkSession, star: StarTables, catalog: Catalog) -> DataFrame:
+    """(poolid) of the pools in the total ecosystem stock."""
     members = cat.pool_indicator_members(spark, catalog, cat.pool_membership(spark, catalog, star.pooldimension))
-    stock_pools = members.where(F.col("indicator") == "Total Ecosystem").select(F.col("pool_id").alias("poolid"))
-    return an.disturbance_stock_effect(star, stock_pools)
+    return members.where(F.col("indicator") == "Total Ecosystem").select(F.col("pool_id").alias("poolid"))
+
+
+def greenhouse_gas_balance(spark: SparkSession, star_path: str) -> DataFrame:
+    star, catalog = load(spark, star_path)
+    return an.greenhouse_gas_balance(star_stock_changes(spark, star, catalog))
+
+
+def error_impact(spark: SparkSession, star_path: str) -> DataFrame:
+    """How much of each year's land and carbon stock every simulation error touches."""
+    star, catalog = load(spark, star_path)
+    return an.error_impact(star, st.location_labels(star), _ecosystem_pools(spark, star, catalog))
+
+
+def carbon_source_periods(spark: SparkSession, star_path: str) -> DataFrame:
+    """Periods in which an administrative unit's part of an ecological zone loses carbon."""
+    star, catalog = load(spark, star_path)
+    return an.carbon_source_periods(star_stock_changes(spark, star, catalog), ["admin_unit", "eco_zone"])
+
+
+def disturbance_return_intervals(spark: SparkSession, star_path: str) -> DataFrame:
+    star, _ = load(spark, star_path)
+    return an.disturbance_return_intervals(st.total_disturbed_areas(star), st.age_indicators(star), "eco_zone")

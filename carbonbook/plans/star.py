@@ -50,6 +50,10 @@ def compile_star(spark: SparkSession, star: StarTables, catalog: Catalog, sink:
 
 def compile_star_reports(spark: SparkSession, star: StarTables, catalog: Catalog, target: str,
                          precision: int | None = None) -> DataFrame:
-    """Compile into ``target``; returns (report, rows) read from the written tables."""
-    sink = compile_star(spark, star, catalog, ReportSink(spark, target, star.part), precision)
+    """Compile into ``target``; returns (report, rows) read from the written tables.
+
+    With several runs, each of them that has classifier sets is replaced in every report, also by no rows.
+    """
+    runs = [tuple(row) for row in star.classifiersetdimension.select(*star.part).distinct().collect()] if star.part else []
+    sink = compile_star(spark, star, catalog, ReportSink(spark, target, star.part, replaces=runs), precision)
     return sink.partition_counts() if star.part else sink.counts()

@@ -8,14 +8,15 @@ A target is one of:
 
 Every write replaces the table in full, so a rerun (also after a stop half way) leaves the same
 tables. With partition columns (such as ``batch``), only the partitions present in the new rows
-are replaced and all others stay.
+are replaced and all others stay. A sink that is told which partitions it ``replaces`` also empties those
+without new rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -28,17 +29,20 @@ MEASURES = ("flux_tc", "pool_tc", "dist_area", "area")
 class ReportSink:
     """Writes report tables to one target and reads them back for later stages.
 
-    A ``suffix``, such as a batch number, is added to each table's name in the target only.
+    A ``suffix``, such as a batch number, is added to each table's name in the target only. ``replaces`` lists
+    the values of the partition columns that each write replaces; by default those in the new rows.
     """
 
     def __init__(self, spark: SparkSession, target: str, partition_by: list[str] | tuple = (),
-                 jdbc_options: dict | None = None, schema: str | None = None, suffix: str = ""):
+                 jdbc_options: dict | None = None, schema: str | None = None, suffix: str = "",
+                 replaces: list[tuple] = ()):
         self.spark = spark
         self.target = target
         self.partition_by = list(partition_by)
         self.jdbc_options = dict(jdbc_options or {})
         self.schema = schema
         self.suffix = suffix
+        self.replaces = list(replaces)
         self.written: list[str] = []
 
     def _kind(self) -> str:
@@ -66,6 +70,9 @@ class ReportSink:
             opts = {"batchsize": "10000", **self.jdbc_options, "truncate": "false"}
             df.write.mode("overwrite").options(**opts).jdbc(self.target, loc)
         else:
+            seen = Observation()
+            if self.replaces:
+                df = df.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("written"))
             writer = df.write.mode("overwrite")
             if self.partition_by:
                 writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
@@ -73,9 +80,22 @@ class ReportSink:
                 writer.parquet(loc)
             else:
                 self._save_table(writer, df, loc)
+            if self.replaces:
+                written = {tuple(row) for row in seen.get["written"]}
+                for values in self.replaces:
+                    if values not in written:
+                        self._empty_partition(df, loc, dict(zip(self.partition_by, values)))
         self.written.append(name)
         return self.read(name, df.columns) if read_back else None
 
+    def _empty_partition(self, like: DataFrame, loc: str, values: dict[str, object]) -> None:
+        if self._kind() == "table":
+            named = ", ".join(f"`{k}` = {v!r}" for k, v in values.items())
+            self.spark.sql(f"ALTER TABLE {loc} DROP IF EXISTS PARTITION ({named})")
+        else:
+            folder = "/".join([loc, *(f"{k}={v}" for k, v in values.items())])
+            like.drop(*values).limit(0).write.mode("overwrite").parquet(folder)
+
     def _save_table(self, writer, df: DataFrame, loc: str) -> None:
         if self.partition_by and self.spark.catalog.tableExists(loc):
             df = df.select(*[f"`{c}`" for c in self.spark.table(loc).columns])  # values go in by position
@@ -147,11 +167,15 @@ class ReportSink:
         return reduce(DataFrame.unionByName, parts)
 
     def partition_counts(self, names: list[str] | None = None) -> DataFrame:
-        """(partition columns..., report, rows) per written table and partition."""
+        """(partition columns..., report, rows) per written table and partition, 0 for those replaced by nothing."""
         names = names if names is not None else self.written
         parts = [self.read(n).groupBy(*self.partition_by).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                  .select(*self.partition_by, F.lit(n).alias("report"), "rows") for n in names]
-        return reduce(DataFrame.unionByName, parts)
+        if self.replaces and parts:
+            kinds = ", ".join(f"{c} {parts[0].schema[c].dataType.simpleString()}" for c in self.partition_by)
+            parts.append(self.spark.createDataFrame([(*values, n, 0) for values in self.replaces for n in names],
+                                                    f"{kinds}, report string, rows bigint"))
+        return reduce(DataFrame.unionByName, parts).groupBy(*self.partition_by, "report").agg(F.sum("rows").alias("rows"))
 
 
 def copy_tables(spark: SparkSession, source: ReportSink, names: list[str], target: ReportSink) -> DataFrame:

@@ -25,6 +25,10 @@ CASES = [
     ("pool_stock_change_check", sql.POOL_STOCK_CHANGE_CHECK_SQL),
     ("disturbance_carbon_by_pool_collection", sql.DISTURBANCE_CARBON_BY_POOL_COLLECTION_SQL),
     ("disturbance_stock_effect", sql.DISTURBANCE_STOCK_EFFECT_SQL),
+    ("greenhouse_gas_balance", sql.GREENHOUSE_GAS_BALANCE_SQL),
+    ("error_impact", sql.ERROR_IMPACT_SQL),
+    ("carbon_source_periods", sql.CARBON_SOURCE_PERIODS_SQL),
+    ("disturbance_return_intervals", sql.DISTURBANCE_RETURN_INTERVALS_SQL),
 ]
 
 
