@@ -7,6 +7,8 @@ plan; nothing runs until the caller writes or collects the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from carbonbook.session import run_folder
 from carbonbook.sources.catalog import Catalog, default_catalog, read_catalog
 from carbonbook.sources.flat import flat_from_tables, star_to_flat
 from carbonbook.sources.sinks import ReportSink
-from carbonbook.sources.star import StarTables, read_star
+from carbonbook.sources.star import StarTables, merge_runs, read_star
 
 
 def load(spark: SparkSession, star_path: str, catalog: Catalog | None = None) -> tuple[StarTables, Catalog]:
@@ -92,8 +94,9 @@ def location_context(spark: SparkSession, star_path: str) -> DataFrame:
     return st.location_context(star)
 
 
-def flux_indicators(spark: SparkSession, star_path: str, precision: int | None = None) -> DataFrame:
-    star, catalog = load(spark, star_path)
+def flux_indicators(spark: SparkSession, star_path: str, precision: int | None = None,
+                    catalog_path: str | None = None) -> DataFrame:
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     return st.flux_indicators(spark, star, catalog, precision)
 
 
@@ -101,14 +104,16 @@ def flux_indicators_rounded(spark: SparkSession, star_path: str) -> DataFrame:
     return flux_indicators(spark, star_path, precision=6)
 
 
-def flux_aggregates(spark: SparkSession, star_path: str, precision: int | None = None) -> DataFrame:
-    star, catalog = load(spark, star_path)
+def flux_aggregates(spark: SparkSession, star_path: str, precision: int | None = None,
+                    catalog_path: str | None = None) -> DataFrame:
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     flux = st.flux_indicators(spark, star, catalog, precision)
     return st.flux_aggregates(spark, star, catalog, flux, precision)
 
 
-def stock_changes(spark: SparkSession, star_path: str, precision: int | None = None) -> DataFrame:
-    star, catalog = load(spark, star_path)
+def stock_changes(spark: SparkSession, star_path: str, precision: int | None = None,
+                  catalog_path: str | None = None) -> DataFrame:
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     return star_stock_changes(spark, star, catalog, precision)
 
 
@@ -123,8 +128,8 @@ def stock_changes_rounded(spark: SparkSession, star_path: str) -> DataFrame:
     return stock_changes(spark, star_path, precision=6)
 
 
-def pool_indicators(spark: SparkSession, star_path: str) -> DataFrame:
-    star, catalog = load(spark, star_path)
+def pool_indicators(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     return st.pool_indicators(spark, star, catalog)
 
 
@@ -187,8 +192,8 @@ def nbp_per_hectare(spark: SparkSession, star_path: str) -> DataFrame:
 
 # Flat reports, from flat tables built from the star tables --------------------------------------
 
-def _flat(spark: SparkSession, star_path: str):
-    star, catalog = load(spark, star_path)
+def _flat(spark: SparkSession, star_path: str, catalog_path: str | None = None):
+    star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     return star_to_flat(star), catalog
 
 
@@ -220,23 +225,23 @@ def spinup_year(spark: SparkSession, star_path: str) -> DataFrame:
     return fl.spinup_year(flat.get("raw_ages"))
 
 
-def flat_flux_indicators(spark: SparkSession, star_path: str) -> DataFrame:
-    flat, catalog = _flat(spark, star_path)
+def flat_flux_indicators(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
+    flat, catalog = _flat(spark, star_path, catalog_path)
     return fl.flat_flux_indicators(spark, flat.get("raw_fluxes"), catalog, flat.classifiers)
 
 
-def flat_flux_aggregates(spark: SparkSession, star_path: str) -> DataFrame:
-    flat, catalog = _flat(spark, star_path)
+def flat_flux_aggregates(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
+    flat, catalog = _flat(spark, star_path, catalog_path)
     return flat_reports(spark, flat, catalog)["v_flux_indicator_aggregates"]
 
 
-def flat_stock_changes(spark: SparkSession, star_path: str) -> DataFrame:
-    flat, catalog = _flat(spark, star_path)
+def flat_stock_changes(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
+    flat, catalog = _flat(spark, star_path, catalog_path)
     return flat_reports(spark, flat, catalog)["v_stock_change_indicators"]
 
 
-def flat_pool_indicators(spark: SparkSession, star_path: str) -> DataFrame:
-    flat, catalog = _flat(spark, star_path)
+def flat_pool_indicators(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
+    flat, catalog = _flat(spark, star_path, catalog_path)
     return flat_reports(spark, flat, catalog)["v_pool_indicators"]
 
 
@@ -289,12 +294,35 @@ def compile_with_catalog(spark: SparkSession, star_path: str, catalog_path: str,
     """
     star, catalog = load(spark, star_path, read_catalog(spark, catalog_path))
     sink = compile_star(spark, star, catalog, ReportSink(spark, target or run_folder(spark, "star_reports")))
+    return _indicator_totals(sink, ["v_stock_change_indicators", "v_pool_indicators"])
+
+
+def _indicator_totals(sink: ReportSink, reports: list[str]) -> DataFrame:
+    """(report, indicator, year, rows, total_tc) of written indicator reports."""
+    parts = [sink.read(r).groupBy(F.lit(r).alias("report"), "indicator", "year")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("pool_tc" if r == "v_pool_indicators" else "flux_tc").alias("total_tc"))
+             for r in reports]
+    return reduce(DataFrame.unionByName, parts)
+
 
-    def totals(report: str, value: str) -> DataFrame:
-        return (sink.read(report).groupBy(F.lit(report).alias("report"), "indicator", "year")
-                .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total_tc")))
+def compile_flat_with_catalog(spark: SparkSession, root: str, title: str, catalog_path: str) -> DataFrame:
+    """Compile a stored flat run with a catalog file in place of the default catalog.
 
-    return totals("v_stock_change_indicators", "flux_tc").unionByName(totals("v_pool_indicators", "pool_tc"))
+    Returns (report, indicator, year, rows, total_tc) of the written flux, stock-change and pool reports.
+    """
+    stored_runs.compile_stored_flat_run(spark, root, title, read_catalog(spark, catalog_path))
+    return _indicator_totals(stored_runs.flat_run_store(spark, root, title), [
+        "v_flux_indicators", "v_flux_indicator_aggregates", "v_stock_change_indicators", "v_pool_indicators"])
+
+
+def compile_merged_batches(spark: SparkSession, star: StarTables, target: str | None = None) -> DataFrame:
+    """Compile several runs that are parts of one landscape into one set of reports.
+
+    ``star`` holds all runs, told apart by its partition columns. Returns (report, year, rows, total).
+    """
+    catalog = default_catalog()
+    sink = compile_star(spark, merge_runs(star), catalog, ReportSink(spark, target or run_folder(spark, "merged_reports")))
+    return sink.totals(by=["year"])
 
 
 def compile_star_reports_rounded(spark: SparkSession, star_path: str, target: str | None = None) -> DataFrame:

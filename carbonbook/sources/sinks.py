@@ -154,14 +154,17 @@ class ReportSink:
             return self.spark.createDataFrame([], "report string, rows bigint")
         return reduce(DataFrame.unionByName, parts)
 
-    def totals(self, names: list[str] | None = None) -> DataFrame:
-        """(report, rows, total) per written table: its rows and the sum of what it measures, null if nothing."""
+    def totals(self, names: list[str] | None = None, by: list[str] | tuple = ()) -> DataFrame:
+        """(report, rows, total) per written table, and for each value of the columns ``by``.
+
+        The total sums what the table measures; it is null if that has no values.
+        """
         parts = []
         for name in self.written if names is None else names:
             table = self.read(name)
             measure = next((F.col(c).cast("double") for c in MEASURES if c in table.columns), F.lit(None).cast("double"))
-            parts.append(table.agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("total"))
-                         .select(F.lit(name).alias("report"), "rows", "total"))
+            parts.append(table.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("total"))
+                         .select(F.lit(name).alias("report"), *by, "rows", "total"))
         if not parts:
             return self.spark.createDataFrame([], "report string, rows bigint, total double")
         return reduce(DataFrame.unionByName, parts)

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 REQUIRED_TABLES = (
@@ -159,3 +161,30 @@ def _read_jdbc(spark: SparkSession, url: str, name: str, schema: str | None, opt
         if name in OPTIONAL_TABLES:
             return None
         raise ValueError(f"cannot read {table} from {url}: {exc}") from exc
+
+
+# The id that each table's rows have, and the columns that refer to rows of the same run. Pool ids are shared.
+RUN_IDS = {
+    "classifiersetdimension": ("id",), "datedimension": ("id",), "landclassdimension": ("id",), "ageclassdimension": ("id",),
+    "locationdimension": ("id", "classifiersetdimid", "datedimid", "landclassdimid", "ageclassdimid"),
+    "disturbancetypedimension": ("id",),
+    "disturbancedimension": ("id", "locationdimid", "previouslocationdimid", "disturbancetypedimid"),
+    "fluxes": ("locationdimid", "disturbancedimid"), "pools": ("locationdimid",), "agearea": ("locationdimid", "ageclassdimid"),
+    "errordimension": ("id",), "locationerrordimension": ("locationdimid", "errordimid"),
+}
+
+
+def merge_runs(star: StarTables) -> StarTables:
+    """One run out of several that are parts of one landscape, although their ids collide.
+
+    With n runs, id x of the k-th becomes n * x + k, so equal ids of two runs differ and references stay
+    within their run, dangling ones too. An id that no longer fits a long is an error.
+    """
+    runs = sorted(star.classifiersetdimension.select(*star.part).distinct().collect())
+    number = F.lit(None).cast("long")
+    for k, values in enumerate(runs):
+        same = reduce(lambda a, b: a & b, [F.col(c) == v for c, v in zip(star.part, values)])
+        number = F.when(same, k).otherwise(number)
+    merged = {name: table.withColumns({c: F.col(c).cast("long") * len(runs) + number for c in RUN_IDS[name]}).drop(*star.part)
+              for name, table in star.tables.items() if name in RUN_IDS}
+    return star_from_tables({**star.tables, **merged})
