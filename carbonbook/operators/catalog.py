@@ -129,10 +129,10 @@ def stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
         "indicator string, flux_collection string, flux_indicator_collection_id int, sign int")
 
 
-def flat_stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
-    """Signed terms as the flat reports use them: the first-listed sign of a collection wins."""
+def flat_stock_change_signs(catalog: Catalog) -> dict[tuple[str, str], int]:
+    """Sign of each (stock change, flux collection) as the flat reports use it: the first-listed sign wins."""
     ids = _collection_ids(catalog)
-    rows: dict[tuple[str, str], int] = {}
+    signs: dict[tuple[str, str], int] = {}
     for name, terms in catalog.stock_changes:
         for key, members in terms:
             sign = _sign(key)
@@ -140,8 +140,13 @@ def flat_stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
                 continue
             for m in members:
                 if m in ids:
-                    rows.setdefault((name, m), sign)
-    return spark.createDataFrame([(k[0], k[1], s) for k, s in rows.items()],
+                    signs.setdefault((name, m), sign)
+    return signs
+
+
+def flat_stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Signed terms as the flat reports use them, one row per stock change and flux collection."""
+    return spark.createDataFrame([(*term, sign) for term, sign in flat_stock_change_signs(catalog).items()],
                                  "indicator string, flux_collection string, sign int")
 
 

@@ -10,12 +10,14 @@ aggregation, so each fact table is scanned once however many indicators the cata
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonbook.functions.joins import catalog_broadcast
 from carbonbook.functions.labels import per_hectare, q
-from carbonbook.operators.catalog import flat_stock_change_terms, normalise_cause
+from carbonbook.operators.catalog import flat_stock_change_signs, flat_stock_change_terms, normalise_cause
 from carbonbook.sources.catalog import ANNUAL_PROCESS, ANY, COMBINED, DISTURBANCE, Catalog
 from carbonbook.sources.flat import disturbance_key
 
@@ -147,6 +149,66 @@ def flat_stock_changes(spark: SparkSession, aggregates: DataFrame, catalog: Cata
     return out.select(F.col("_sc").alias("indicator"), *[q(k) for k in keys], "flux_tc")
 
 
+def _stock_weights(catalog: Catalog) -> dict[tuple[str | None, str | None, bool], dict[str, int]]:
+    """What a flux adds to each stock change, by its pools and whether it is a disturbance.
+
+    The weight is the sum of the signs of all collections that count the flux; 0 if they cancel. ``None`` stands
+    for any pool that no collection lists.
+    """
+    signs: dict[str, dict[str, int]] = defaultdict(dict)
+    for (change, collection), sign in flat_stock_change_signs(catalog).items():
+        signs[collection][change] = sign
+    member_of: dict[str, set[str]] = defaultdict(set)
+    for collection, members in catalog.flux_collections:
+        for member in members:
+            member_of[member].add(collection)
+    pools = _collection_pools(catalog)
+    every = [*dict.fromkeys(p for names in pools.values() for p in names or []), None]
+    weights: dict[tuple[str | None, str | None, bool], dict[str, int]] = defaultdict(lambda: defaultdict(int))
+    for f in catalog.fluxes:
+        cause = normalise_cause(f.source)
+        kinds = {COMBINED: (True, False), DISTURBANCE: (True,), ANNUAL_PROCESS: (False,)}.get(cause, ())
+        ends = [every if names is None else names for names in (_lookup(pools, f.src), _lookup(pools, f.dst))]
+        for change, sign in [term for c in member_of[f.name] for term in signs[c].items()]:
+            for key in [(s, d, kind) for s in ends[0] for d in ends[1] for kind in kinds]:
+                weights[key][change] += sign
+    return weights
+
+
+def flat_stock_changes_of_fluxes(spark: SparkSession, raw_fluxes: DataFrame, catalog: Catalog,
+                                 classifiers: list[str]) -> DataFrame:
+    """``flat_stock_changes`` straight from the fluxes: one scan and one shuffle.
+
+    The flat rules are linear, so routes, collections and signs multiply into one weight per pool pair and
+    kind of flux. Each label gets the sums of all stock changes side by side, and a row for each that any of its
+    fluxes counts in.
+    """
+    weights = _stock_weights(catalog)
+    changes = list(dict.fromkeys(change for row in weights.values() for change in row))
+    keys = flat_keys(classifiers)
+    if not changes:
+        return raw_fluxes.where(F.lit(False)).select(F.lit("").alias("indicator"), *[q(k) for k in keys], "flux_tc")
+    lookup = spark.createDataFrame([(*key, [row.get(change) for change in changes]) for key, row in weights.items()],
+                                   "_src string, _dst string, _dist boolean, _weights array<int>")
+    listed = sorted({pool for key in weights for pool in key[:2] if pool is not None})
+
+    def known(pool: str) -> Column:
+        return F.when(F.col(pool).isin(listed), F.col(pool))
+
+    facts = raw_fluxes.select(*[q(k) for k in keys], "flux_tc", known("from_pool").alias("_from"), known("to_pool").alias("_to"),
+                              _is_disturbance(F.col("disturbance_type")).alias("_is_dist"))
+    matched = facts.join(catalog_broadcast(lookup), F.col("_from").eqNullSafe(F.col("_src")) & F.col("_to").eqNullSafe(F.col("_dst"))
+                         & (F.col("_is_dist") == F.col("_dist")))
+    weight = [F.col("_weights")[i] for i in range(len(changes))]
+    sums = matched.groupBy(*[q(k) for k in keys]).agg(
+        *[F.sum(F.col("flux_tc") * w).alias(f"_sum{i}") for i, w in enumerate(weight)],
+        *[F.max(w.isNotNull()).alias(f"_any{i}") for i, w in enumerate(weight)])
+    rows = F.array(*[F.struct(F.lit(change).alias("indicator"), F.col(f"_sum{i}").alias("flux_tc"), F.col(f"_any{i}").alias("counted"))
+                     for i, change in enumerate(changes)])
+    return (sums.select(*[q(k) for k in keys], F.explode(rows).alias("_cb_row")).where("_cb_row.counted")
+            .select("_cb_row.indicator", *[q(k) for k in keys], "_cb_row.flux_tc"))
+
+
 def flat_pool_indicators(spark: SparkSession, raw_pools: DataFrame, catalog: Catalog, spinup: Column,
                          classifiers: list[str]) -> DataFrame:
     """Carbon stock per pool indicator and key, grouped on the original year, then relabelled.

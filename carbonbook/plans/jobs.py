@@ -237,7 +237,7 @@ def flat_flux_aggregates(spark: SparkSession, star_path: str, catalog_path: str
 
 def flat_stock_changes(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
     flat, catalog = _flat(spark, star_path, catalog_path)
-    return flat_reports(spark, flat, catalog)["v_stock_change_indicators"]
+    return fl.flat_stock_changes_of_fluxes(spark, flat.get("raw_fluxes"), catalog, flat.classifiers)
 
 
 def flat_pool_indicators(spark: SparkSession, star_path: str, catalog_path: str | None = None) -> DataFrame:
@@ -351,6 +351,11 @@ def compile_stored_flat_run(spark: SparkSession, root: str, title: str, catalog_
     return stored_runs.compile_stored_flat_run(spark, root, title, read_catalog(spark, catalog_path))
 
 
+def compile_csv_run(spark: SparkSession, delivery: str, target: str | None = None, catalog_path: str | None = None) -> DataFrame:
+    """Compile a flat run delivered as CSV files, one folder per table; (table_name, rows, total)."""
+    return stored_runs.compile_csv_run(spark, delivery, target or run_folder(spark, "csv_run"), read_catalog(spark, catalog_path))
+
+
 def compile_stored_batches(spark: SparkSession, root: str, batches: list[int], catalog_path: str | None = None) -> DataFrame:
     """Compile stored batches by their numbers; (batch, report, rows, total)."""
     return stored_runs.compile_stored_batches(spark, root, batches, read_catalog(spark, catalog_path))
