@@ -294,6 +294,16 @@ def _events(star: StarTables) -> DataFrame:
     return ev.join(types, [*p, "_cb_dt"]).drop("_cb_dt")
 
 
+def summed_disturbance_fluxes(star: StarTables) -> DataFrame:
+    """The fluxes of events, summed per location, module, event and pool pair, with the columns of ``fluxes``.
+
+    Both disturbance reports give the same rows from it as from the whole flux table.
+    """
+    return (star.fluxes.where(F.col("disturbancedimid").isNotNull())
+            .groupBy(*star.part, "locationdimid", "moduleinfodimid", "disturbancedimid", "poolsrcdimid", "pooldstdimid")
+            .agg(F.sum(F.col("fluxvalue").cast("double")).alias("fluxvalue")))
+
+
 def disturbance_indicators(star: StarTables, precision: int | None = None) -> DataFrame:
     """Area, carbon and carbon per hectare per transition and age change, for events with fluxes.
 

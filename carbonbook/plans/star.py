@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonbook.operators import star as st
 from carbonbook.operators.catalog import validate_catalog
+from carbonbook.session import run_folder
 from carbonbook.sources.catalog import Catalog
 from carbonbook.sources.sinks import ReportSink
 from carbonbook.sources.star import StarTables
@@ -39,9 +40,12 @@ def compile_star(spark: SparkSession, star: StarTables, catalog: Catalog, sink:
     ages = sink.write("v_age_indicators", st.age_indicators(star, precision))
     if star.has("errordimension") and star.has("locationerrordimension"):
         sink.write("v_error_indicators", st.error_indicators(star, precision), read_back=False)
-    sink.write("v_disturbance_indicators", st.disturbance_indicators(star, precision), read_back=False)
+    # Both disturbance reports read the fluxes of events, which are summed and written once.
+    events = ReportSink(spark, run_folder(spark, "event_fluxes")).write("fluxes", st.summed_disturbance_fluxes(star))
+    disturbed = star.with_tables(fluxes=events)
+    sink.write("v_disturbance_indicators", st.disturbance_indicators(disturbed, precision), read_back=False)
     sink.write("v_total_disturbed_areas", st.total_disturbed_areas(star, precision), read_back=False)
-    sink.write("v_disturbance_fluxes", st.disturbance_fluxes(star, precision), read_back=False)
+    sink.write("v_disturbance_fluxes", st.disturbance_fluxes(disturbed, precision), read_back=False)
     sink.write("v_flux_indicators_density", st.yearly_density(flux, ages, part), read_back=False)
     sink.write("v_flux_indicator_aggregates_density", st.yearly_density(agg, ages, part), read_back=False)
     sink.write("v_stock_change_indicators_density", st.yearly_density(changes, ages, part), read_back=False)

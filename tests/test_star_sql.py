@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from carbonbook.operators import star as st
 from carbonbook.operators import star_sql
 from carbonbook.plans import jobs
-from tests.compare import same_rows
+from carbonbook.sources.star import read_star
+from tests.compare import assert_same, same_rows
 
 CASES = [
     ("pool_membership", star_sql.POOL_MEMBERSHIP_SQL),
@@ -38,3 +40,11 @@ CASES = [
 def test_star_report_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     same_rows(getattr(jobs, name)(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_disturbance_reports_from_summed_fluxes(spark, request, folder):
+    star = read_star(spark, request.getfixturevalue(folder))
+    summed = star.with_tables(fluxes=st.summed_disturbance_fluxes(star))
+    for report in (st.disturbance_indicators, st.disturbance_fluxes):
+        assert_same(report(summed), report(star))
