@@ -9,7 +9,7 @@ from carbonbook.operators import star as st
 from carbonbook.plans.jobs import load, star_stock_changes
 from carbonbook.sources.sinks import ReportSink
 from carbonbook.streaming.reports import (
-    read_fact_stream, stream_disturbed_areas, stream_flux_indicators, stream_stock_changes,
+    YearlyReport, read_fact_stream, stream_disturbed_areas, stream_flux_indicators, stream_stock_changes,
     streaming_disturbed_areas_job,
 )
 from tests.compare import _close, _key
@@ -84,3 +84,21 @@ def test_job_streams_tables_stored_as_files_or_folders(spark, sf001):
         (table.repartition(3) if name == "disturbancedimension" else table).write.parquet(f"{folder}/{name}.parquet")
     for path in (sf001, folder):
         _same(st.total_disturbed_areas(star), streaming_disturbed_areas_job(spark, path))
+
+
+def test_only_years_with_changed_totals_are_rewritten(spark, tmp_path):
+    report = YearlyReport(spark, f"{tmp_path}/out", "areas", f"{tmp_path}/years", lambda totals: totals.where("dist_area > 0"))
+
+    def update(*rows):
+        report.update(spark.createDataFrame(rows, "place string, year int, dist_area double").coalesce(1), 0)
+        stored = sorted(tuple(r) for r in ReportSink(spark, f"{tmp_path}/out").read("areas", ["place", "year", "dist_area"]).collect())
+        return stored, {f.parent.name: f.name for f in tmp_path.glob("out/areas/year=*/*.parquet")}
+
+    assert update()[0] == []
+    first, files = update(("a", 2001, 1.0), ("b", 2001, 2.0), ("a", 2002, 3.0), ("a", -1, 4.0))
+    assert first == [("a", -1, 4.0), ("a", 2001, 1.0), ("a", 2002, 3.0), ("b", 2001, 2.0)]
+    changed = [("a", 2001, 1.0), ("b", 2001, 2.5), ("a", 2002, 3.0), ("a", -1, -4.0)]
+    second, later = update(*changed)
+    assert second == [("a", 2001, 1.0), ("a", 2002, 3.0), ("b", 2001, 2.5)]
+    assert later["year=2002"] == files["year=2002"] and later["year=2001"] != files["year=2001"]
+    assert update(*changed) == (second, later)
