@@ -82,21 +82,32 @@ def flux_routes(spark: SparkSession, catalog: Catalog, membership: DataFrame) ->
             .select("flux_indicator_id", "indicator", "cause", "src_pool_id", "dst_pool_id"))
 
 
+def _collection_member_rows(catalog: Catalog) -> list[tuple[int, str, int, str]]:
+    ids = {}
+    for i, f in enumerate(catalog.fluxes):
+        ids.setdefault(f.name, i + 1)
+    return [(i + 1, name, ids[m], m)
+            for i, (name, members) in enumerate(catalog.flux_collections)
+            for m in _unique(members) if m in ids]
+
+
 def flux_collection_members(spark: SparkSession, catalog: Catalog) -> DataFrame:
     """(flux_indicator_collection_id, flux_collection, flux_indicator_id, indicator).
 
     Members match flux indicators by exact name; unknown members are ignored and a repeated
     member counts once.
     """
-    ids = {}
-    for i, f in enumerate(catalog.fluxes):
-        ids.setdefault(f.name, i + 1)
-    rows = [(i + 1, name, ids[m], m)
-            for i, (name, members) in enumerate(catalog.flux_collections)
-            for m in _unique(members) if m in ids]
     return spark.createDataFrame(
-        rows, "flux_indicator_collection_id int, flux_collection string, flux_indicator_id int, "
-              "indicator string")
+        _collection_member_rows(catalog), "flux_indicator_collection_id int, flux_collection string, flux_indicator_id int, "
+                                          "indicator string")
+
+
+def flux_collection_weights(catalog: Catalog) -> tuple[dict[int, dict[int, int]], list[dict]]:
+    """For each flux indicator id, the places of the collections it belongs to; and those collections, in order."""
+    weights: dict[int, dict[int, int]] = {}
+    for collection, _, flux, _ in _collection_member_rows(catalog):
+        weights.setdefault(flux, {})[collection - 1] = 1
+    return weights, [{"flux_indicator_collection_id": i + 1, "indicator": name} for i, (name, _) in enumerate(catalog.flux_collections)]
 
 
 def _collection_ids(catalog: Catalog) -> dict[str, int]:
@@ -110,12 +121,7 @@ def _sign(key: str) -> int | None:
     return {"+": 1, "-": -1}.get(key.strip())
 
 
-def stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
-    """Signed flux-collection terms of each stock change, as the star reports use them.
-
-    One row per distinct (stock change, collection, sign). A collection under both signs gives
-    two rows, which cancel.
-    """
+def _stock_change_rows(catalog: Catalog) -> list[tuple[str, str, int, int]]:
     ids = _collection_ids(catalog)
     rows = []
     for name, terms in catalog.stock_changes:
@@ -124,11 +130,33 @@ def stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
             if sign is None:
                 continue
             rows += [(name, m, ids[m], sign) for m in members if m in ids]
+    return list(dict.fromkeys(rows))
+
+
+def stock_change_terms(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Signed flux-collection terms of each stock change, as the star reports use them.
+
+    One row per distinct (stock change, collection, sign). A collection under both signs gives
+    two rows, which cancel.
+    """
     return spark.createDataFrame(
-        list(dict.fromkeys(rows)),
+        _stock_change_rows(catalog),
         "indicator string, flux_collection string, flux_indicator_collection_id int, sign int")
 
 
+def stock_change_weights(catalog: Catalog) -> tuple[dict[int, dict[int, int]], list[dict]]:
+    """For each flux collection id, its sign in the stock changes it is a term of; and those stock changes, in order.
+
+    A collection under both signs has weight 0.
+    """
+    names = _unique([name for name, _ in catalog.stock_changes])
+    weights: dict[int, dict[int, int]] = {}
+    for name, _, collection, sign in _stock_change_rows(catalog):
+        row = weights.setdefault(collection, {})
+        row[names.index(name)] = row.get(names.index(name), 0) + sign
+    return weights, [{"indicator": name} for name in names]
+
+
 def flat_stock_change_signs(catalog: Catalog) -> dict[tuple[str, str], int]:
     """Sign of each (stock change, flux collection) as the flat reports use it: the first-listed sign wins."""
     ids = _collection_ids(catalog)

@@ -8,8 +8,9 @@ independent runs compile in one plan.
 Plan shape, chosen for fact tables far larger than memory:
 
 * Facts are matched to small catalog lookups first (broadcast, after a size check), then summed
-  per location (and event) before any join to labels. The partial aggregation runs map-side, so
-  a location holding a large share of all rows collapses to a few rows before the shuffle.
+  per location (and event) before any join to labels, all indicators side by side in one row. The
+  partial aggregation runs map-side, so a location holding a large share of all rows collapses to a
+  few rows before the shuffle.
 * Labels (``location_labels``) are one row per location; Spark picks a broadcast or a shuffle
   join from their size. Only the error report needs the stratum area (``location_context``).
 """
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from carbonbook.functions.joins import catalog_broadcast, join_optional, sized_broadcast
 from carbonbook.functions.labels import age_range, maybe_round, null_safe_on, per_hectare, previous, q
+from carbonbook.functions.sums import WEIGHTS, merged, one_row_each, side_by_side, weight_lookup, weights_of_ids, with_counted
 from carbonbook.operators.catalog import (
-    flux_collection_members, flux_routes, pool_indicator_members, pool_membership, stock_change_terms,
+    flux_collection_weights, flux_routes, pool_indicator_members, pool_membership, stock_change_weights,
 )
 from carbonbook.sources.catalog import ANNUAL_PROCESS, COMBINED, DISTURBANCE, Catalog
 from carbonbook.sources.star import StarTables
@@ -133,54 +135,65 @@ def flux_indicators(spark: SparkSession, star: StarTables, catalog: Catalog,
     disturbance_type, age_range, flux_tc. The > 0 test uses the unrounded sum; with
     ``precision`` the kept totals are rounded half away from zero.
     """
-    return positive_flux_indicators(flux_indicator_totals(spark, star, catalog), star, precision)
+    totals = labelled_flux_totals(event_flux_totals(spark, star, catalog), star)
+    return positive_flux_indicators(totals, star, catalog, precision)
 
 
-def flux_indicator_totals(spark: SparkSession, star: StarTables, catalog: Catalog,
-                          pre_aggregate: bool = True) -> DataFrame:
-    """Unfiltered totals per flux indicator, K and disturbance type, in column ``_total``.
+def event_flux_totals(spark: SparkSession, star: StarTables, catalog: Catalog) -> DataFrame:
+    """Totals of all flux indicators side by side, per location and event: ``_total1`` is that of indicator 1.
 
-    With ``pre_aggregate`` the routed fluxes are first summed per (indicator, location, event),
-    which collapses hot locations map-side before the label joins. A streaming plan allows one
-    aggregation only, so it passes ``pre_aggregate=False``.
+    A total is null where no flux counts. A location with very many fluxes collapses map-side to a
+    row for each event. ``star.fluxes`` may be a stream.
     """
-    p, C = star.part, star.classifiers
-    routes = sized_broadcast(flux_routes(spark, catalog, pool_membership(spark, catalog, star.pooldimension)))
+    p = star.part
     fl = star.fluxes.select(*p, "locationdimid", "disturbancedimid",
                             F.col("poolsrcdimid").alias("src_pool_id"),
                             F.col("pooldstdimid").alias("dst_pool_id"),
+                            F.col("disturbancedimid").isNotNull().alias("_event"),
                             F.col("fluxvalue").cast("double").alias("_v"))
-    routed = (fl.join(routes, ["src_pool_id", "dst_pool_id"])
-              .where(cause_fits(F.col("cause"), F.col("disturbancedimid"))))
-    if pre_aggregate:
-        routed = (routed.groupBy(*p, "flux_indicator_id", "indicator", "locationdimid", "disturbancedimid")
-                  .agg(F.sum("_v").alias("_v")))
-    labelled = (join_optional(routed, _event_types(star), [*p, "disturbancedimid"], "disturbancedimid", ["locationdimid"])
-                .join(location_labels(star), [*p, "locationdimid"]))
-    keys = [*p, "flux_indicator_id", "indicator", *C, "unfccc_land_class", "year", "age_range",
-            "disturbance_code", "disturbance_type"]
-    return labelled.groupBy(*[q(k) for k in keys]).agg(F.sum("_v").alias("_total"))
+    routed = fl.join(sized_broadcast(_flux_weights(spark, star, catalog)), ["src_pool_id", "dst_pool_id", "_event"])
+    return routed.groupBy(*p, "locationdimid", "disturbancedimid").agg(
+        *[F.expr(f"sum(_v * {WEIGHTS}[{i - 1}]) as _total{i}") for i in range(1, len(catalog.fluxes) + 1)])
 
 
-def positive_flux_indicators(totals: DataFrame, star: StarTables, precision: int | None = None) -> DataFrame:
-    """Keep totals > 0 and lay the flux indicator report out in its column order."""
-    p, C = star.part, star.classifiers
-    return totals.where(F.col("_total") > 0).select(
-        *p, "flux_indicator_id", *[q(c) for c in C], "unfccc_land_class", "indicator", "year",
-        "disturbance_code", "disturbance_type", "age_range",
-        maybe_round(F.col("_total"), precision).alias("flux_tc"))
+def _flux_weights(spark: SparkSession, star: StarTables, catalog: Catalog) -> DataFrame:
+    """How often a flux counts for each flux indicator, by its pools and whether it has an event id."""
+    routes = flux_routes(spark, catalog, pool_membership(spark, catalog, star.pooldimension))
+    kinds = spark.createDataFrame([(True,), (False,)], "_event boolean")
+    return (routes.crossJoin(F.broadcast(kinds)).where(cause_fits(F.col("cause"), F.when(F.col("_event"), 1)))
+            .groupBy("src_pool_id", "dst_pool_id", "_event").agg(F.collect_list("flux_indicator_id").alias("_ids"))
+            .select("src_pool_id", "dst_pool_id", "_event", weights_of_ids("_ids", len(catalog.fluxes)).alias(WEIGHTS)))
 
 
-def rollup_collections(flux: DataFrame, members: DataFrame, keys: list[str], part: list[str],
-                       member_on: str, collection_cols: list[str], precision: int | None = None) -> DataFrame:
-    """Sum indicator rows into the collections they belong to, per ``keys``.
+def labelled_event_totals(totals: DataFrame, star: StarTables) -> DataFrame:
+    """``event_flux_totals`` with K and the disturbance's code and type; unlabelled locations drop out."""
+    p = star.part
+    return (join_optional(totals, _event_types(star), [*p, "disturbancedimid"], "disturbancedimid", ["locationdimid"])
+            .join(location_labels(star), [*p, "locationdimid"]))
+
+
+def labelled_flux_totals(totals: DataFrame, star: StarTables) -> DataFrame:
+    """``event_flux_totals`` summed per K and disturbance type, still side by side."""
+    return flux_totals_by_label(labelled_event_totals(totals, star), star)
 
-    ``members`` links ``member_on`` (an indicator id or name) to the collection columns. The
-    lookup is catalog-sized, so it is broadcast.
-    """
-    joined = flux.join(catalog_broadcast(members), member_on)
-    return (joined.groupBy(*part, *collection_cols, *[q(k) for k in keys])
-            .agg(maybe_round(F.sum("flux_tc"), precision).alias("flux_tc")))
+
+def flux_totals_by_label(labelled: DataFrame, star: StarTables) -> DataFrame:
+    keys = [*star.part, *label_keys(star), "disturbance_code", "disturbance_type"]
+    return labelled.groupBy(*[q(k) for k in keys]).agg(
+        *[F.expr(f"sum({c}) as {c}") for c in labelled.columns if c.startswith("_total")])
+
+
+def positive_flux_indicators(totals: DataFrame, star: StarTables, catalog: Catalog,
+                             precision: int | None = None) -> DataFrame:
+    """Keep totals > 0, a row for each, and lay the flux indicator report out in its column order."""
+    p, C = star.part, star.classifiers
+    keys = [q(c) for c in totals.columns if not c.startswith("_total")]
+    each = ", ".join(f"_total{i}" for i in range(1, len(catalog.fluxes) + 1))
+    names = F.lit([f.name for f in catalog.fluxes])
+    return (totals.select(*keys, F.expr(f"posexplode(array({each})) as (_cb_at, _total)")).where(F.col("_total") > 0).select(
+        *p, (F.col("_cb_at") + 1).alias("flux_indicator_id"), *[q(c) for c in C], "unfccc_land_class",
+        names[F.col("_cb_at")].alias("indicator"), "year", "disturbance_code", "disturbance_type", "age_range",
+        maybe_round(F.col("_total"), precision).alias("flux_tc")))
 
 
 def flux_aggregates(spark: SparkSession, star: StarTables, catalog: Catalog, flux: DataFrame,
@@ -191,21 +204,26 @@ def flux_aggregates(spark: SparkSession, star: StarTables, catalog: Catalog, flu
     unfccc_land_class, age_range, flux_tc.
     """
     p, C = star.part, star.classifiers
-    members = flux_collection_members(spark, catalog).select(
-        "flux_indicator_id", "flux_indicator_collection_id", F.col("flux_collection").alias("_coll"))
-    out = rollup_collections(flux.drop("indicator"), members, label_keys(star), p, "flux_indicator_id",
-                             ["flux_indicator_collection_id", "_coll"], precision)
-    return out.select(*p, "flux_indicator_collection_id", F.col("_coll").alias("indicator"), "year",
+    members, collections = flux_collection_weights(catalog)
+    out = weighted_rollup(spark, flux, members, "flux_indicator_id", collections, [*p, *label_keys(star)], precision)
+    return out.select(*p, "flux_indicator_collection_id", "indicator", "year",
                       *[q(c) for c in C], "unfccc_land_class", "age_range", "flux_tc")
 
 
-def signed_sums(aggregates: DataFrame, terms: DataFrame, keys: list[str], part: list[str], on: str,
-                precision: int | None = None) -> DataFrame:
-    """Sum of sign x flux_tc per stock change and key, one product per term row."""
-    joined = aggregates.drop("indicator").join(catalog_broadcast(terms), on)
-    return (joined.groupBy(*part, "_sc", *[q(k) for k in keys])
-            .agg(maybe_round(F.sum(F.col("flux_tc") * F.col("sign")), precision).alias("flux_tc"))
-            .withColumnRenamed("_sc", "indicator"))
+def weighted_rollup(spark: SparkSession, rows: DataFrame, weights: dict[int, dict], on: str, indicators: list[dict],
+                    keys: list[str], precision: int | None = None) -> DataFrame:
+    """Sum ``flux_tc`` of report rows into the indicators that each counts for, per ``keys``.
+
+    ``weights`` gives the factor of each counted row by its id in column ``on`` and the indicator's place.
+    """
+    columns = [q(k) for k in keys]
+    if not weights:
+        return rows.where(F.lit(False)).select(*columns, *[F.lit(v).alias(k) for k, v in (indicators or [{"indicator": ""}])[0].items()],
+                                               "flux_tc")
+    lookup = weight_lookup(spark, {(k,): row for k, row in weights.items()}, list(range(len(indicators))), f"{on} int")
+    sums = side_by_side(rows.select(*columns, on, "flux_tc").join(catalog_broadcast(lookup), on), columns, "flux_tc", len(indicators))
+    out = one_row_each(sums, columns, indicators, "flux_tc")
+    return out if precision is None else out.withColumn("flux_tc", F.round("flux_tc", precision))
 
 
 def stock_changes(spark: SparkSession, star: StarTables, catalog: Catalog, aggregates: DataFrame,
@@ -216,9 +234,8 @@ def stock_changes(spark: SparkSession, star: StarTables, catalog: Catalog, aggre
     results stay; a missing term adds nothing.
     """
     p, C = star.part, star.classifiers
-    terms = stock_change_terms(spark, catalog).select(
-        F.col("indicator").alias("_sc"), "flux_indicator_collection_id", "sign")
-    out = signed_sums(aggregates, terms, label_keys(star), p, "flux_indicator_collection_id", precision)
+    terms, changes = stock_change_weights(catalog)
+    out = weighted_rollup(spark, aggregates, terms, "flux_indicator_collection_id", changes, [*p, *label_keys(star)], precision)
     return out.select(*p, "indicator", *[q(c) for c in C], "unfccc_land_class", "year", "age_range", "flux_tc")
 
 
@@ -228,18 +245,18 @@ def pool_indicators(spark: SparkSession, star: StarTables, catalog: Catalog,
 
     Columns: indicator_id, C, unfccc_land_class, indicator, year, age_range, pool_tc.
     """
-    p, C = star.part, star.classifiers
-    members = sized_broadcast(pool_indicator_members(spark, catalog,
-                                                     pool_membership(spark, catalog, star.pooldimension))
-                              .select("indicator_id", "indicator", F.col("pool_id").alias("poolid")))
-    per_location = (star.pools.select(*p, "locationdimid", "poolid", F.col("poolvalue").cast("double").alias("_v"))
-                    .join(members, "poolid")
-                    .groupBy(*p, "indicator_id", "indicator", "locationdimid").agg(F.sum("_v").alias("_v")))
+    p, C, n = star.part, star.classifiers, len(catalog.pool_indicators)
+    members = pool_indicator_members(spark, catalog, pool_membership(spark, catalog, star.pooldimension))
+    weights = sized_broadcast(with_counted(members.groupBy(F.col("pool_id").alias("poolid")).agg(F.collect_list("indicator_id").alias("_ids"))
+                                           .select("poolid", weights_of_ids("_ids", n).alias(WEIGHTS)), n))
+    pools = star.pools.select(*p, "locationdimid", "poolid", F.col("poolvalue").cast("double").alias("_v")).join(weights, "poolid")
+    per_location = side_by_side(pools, [q(k) for k in (*p, "locationdimid")], "_v", n)
     labelled = per_location.join(location_labels(star, simulated_only=True), [*p, "locationdimid"])
-    keys = [*p, "indicator_id", "indicator", *C, "unfccc_land_class", "year", "age_range"]
-    out = labelled.groupBy(*[q(k) for k in keys]).agg(maybe_round(F.sum("_v"), precision).alias("pool_tc"))
+    keys = [q(k) for k in (*p, *label_keys(star))]
+    names = [{"indicator_id": i, "indicator": name} for i, (name, _) in enumerate(catalog.pool_indicators, 1)]
+    out = one_row_each(merged(labelled, keys, n), keys, names, "pool_tc")
     return out.select(*p, "indicator_id", *[q(c) for c in C], "unfccc_land_class", "indicator", "year",
-                      "age_range", "pool_tc")
+                      "age_range", maybe_round(F.col("pool_tc"), precision).alias("pool_tc"))
 
 
 def age_indicators(star: StarTables, precision: int | None = None) -> DataFrame:
