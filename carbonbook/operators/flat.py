@@ -4,8 +4,8 @@ The flat rules differ from the star ones on purpose: every sign and year is kept
 disturbance when its type is non-empty, the first-listed sign of a stock-change term wins, and
 spin-up years (<= 0) are relabelled with the year before the first simulated year.
 
-All indicators are computed by one join of the facts to a catalog-sized route table and one
-aggregation, so each fact table is scanned once however many indicators the catalog has.
+All indicators are computed by one join of the facts to a catalog-sized table of weights and one
+aggregation, so each fact table is scanned and shuffled once however many indicators the catalog has.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from carbonbook.functions.joins import catalog_broadcast
 from carbonbook.functions.labels import per_hectare, q
-from carbonbook.operators.catalog import flat_stock_change_signs, flat_stock_change_terms, normalise_cause
+from carbonbook.functions.sums import one_row_each, side_by_side, weight_lookup
+from carbonbook.operators.catalog import flat_stock_change_signs, normalise_cause
 from carbonbook.sources.catalog import ANNUAL_PROCESS, ANY, COMBINED, DISTURBANCE, Catalog
 from carbonbook.sources.flat import disturbance_key
 
@@ -57,47 +58,49 @@ def _lookup(pools: dict[str, list[str] | None], name: str) -> list[str] | None:
         raise ValueError(f"unknown pool collection {name!r}") from None
 
 
-def _match_wildcards(facts: DataFrame, routes: list[tuple], cols: list[str], route_cols: list[str],
-                     extra_schema: str, spark: SparkSession) -> DataFrame:
-    """Join facts to routes on ``cols``, where a route value of ``None`` matches any value.
+def _is_disturbance(dtype: Column) -> Column:
+    return dtype.isNotNull() & (dtype != "")
+
+
+def _flux_weights(catalog: Catalog, counts_in: dict[str, dict[str, int]]) -> dict[tuple[str | None, str | None, bool], dict[str, int]]:
+    """What a flux adds to each indicator, by its pools and whether it is a disturbance.
 
-    Routes are split by which columns are wildcards; each group is one broadcast equi-join on
-    its exact columns, so no fact is compared with every route.
+    ``counts_in`` gives the factors of each flux indicator of the catalog. The weight is the sum over all flux
+    indicators that count the flux; 0 if they cancel. ``None`` stands for any pool that no collection lists.
     """
-    schema = ", ".join(f"_r{i} string" for i in range(len(cols))) + ", " + extra_schema
-    parts = []
-    groups: dict[tuple[bool, ...], list[tuple]] = {}
-    for r in routes:
-        groups.setdefault(tuple(v is None for v in r[:len(cols)]), []).append(r)
-    for pattern, rows in groups.items():
-        lookup = spark.createDataFrame(rows, schema)
-        exact = [i for i, wild in enumerate(pattern) if not wild]
-        lookup = lookup.drop(*[f"_r{i}" for i, wild in enumerate(pattern) if wild])
-        if exact:
-            cond = None
-            for i in exact:
-                c = F.col(cols[i]) == F.col(f"_r{i}")
-                cond = c if cond is None else cond & c
-            joined = facts.join(catalog_broadcast(lookup), cond).drop(*[f"_r{i}" for i in exact])
-        else:
-            # Every fact matches these routes: expand each row by the catalog-sized route list.
-            names = route_cols
-            structs = [F.struct(*[F.lit(v).cast("string").alias(n)
-                                  for v, n in zip(r[len(cols):], names)]) for r in rows]
-            joined = facts.withColumn("_cb_route", F.explode(F.array(*structs))).select(
-                *facts.columns, *[F.col(f"_cb_route.{n}").alias(n) for n in names])
-        parts.append(joined.select(*facts.columns, *route_cols))
-    if not parts:
-        return facts.where(F.lit(False)).select(
-            *facts.columns, *[F.lit(None).cast("string").alias(c) for c in route_cols])
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    pools = _collection_pools(catalog)
+    every = [*dict.fromkeys(p for names in pools.values() for p in names or []), None]
+    weights: dict[tuple[str | None, str | None, bool], dict[str, int]] = defaultdict(lambda: defaultdict(int))
+    for f in catalog.fluxes:
+        cause = normalise_cause(f.source)
+        kinds = {COMBINED: (True, False), DISTURBANCE: (True,), ANNUAL_PROCESS: (False,)}.get(cause, ())
+        ends = [every if names is None else names for names in (_lookup(pools, f.src), _lookup(pools, f.dst))]
+        for indicator, factor in counts_in.get(f.name, {}).items():
+            for key in [(s, d, kind) for s in ends[0] for d in ends[1] for kind in kinds]:
+                weights[key][indicator] += factor
+    return weights
 
 
-def _is_disturbance(dtype: Column) -> Column:
-    return dtype.isNotNull() & (dtype != "")
+def _known(pool: str, listed: set[str | None]) -> Column:
+    """The pool's name if a collection lists it, else null."""
+    return F.when(F.col(pool).isin(sorted(p for p in listed if p is not None)), F.col(pool))
+
+
+def _sums_of_fluxes(spark: SparkSession, raw_fluxes: DataFrame, weights: dict[tuple[str | None, str | None, bool], dict[str, int]],
+                    keys: list[str]) -> DataFrame:
+    """(indicator, keys, flux_tc) of the fluxes by their weights, in one scan and one shuffle."""
+    indicators = list(dict.fromkeys(name for row in weights.values() for name in row))
+    columns = [q(k) for k in keys]
+    if not indicators:
+        return raw_fluxes.where(F.lit(False)).select(F.lit("").alias("indicator"), *columns, "flux_tc")
+    lookup = weight_lookup(spark, weights, indicators, "_src string, _dst string, _dist boolean")
+    facts = raw_fluxes.select(*columns, "flux_tc", _known("from_pool", {k[0] for k in weights}).alias("_from"),
+                              _known("to_pool", {k[1] for k in weights}).alias("_to"),
+                              _is_disturbance(F.col("disturbance_type")).alias("_is_dist"))
+    matched = facts.join(catalog_broadcast(lookup), F.col("_from").eqNullSafe(F.col("_src")) & F.col("_to").eqNullSafe(F.col("_dst"))
+                         & (F.col("_is_dist") == F.col("_dist")))
+    sums = side_by_side(matched, columns, "flux_tc", len(indicators))
+    return one_row_each(sums, columns, [{"indicator": name} for name in indicators], "flux_tc").select("indicator", *columns, "flux_tc")
 
 
 def flat_flux_indicators(spark: SparkSession, raw_fluxes: DataFrame, catalog: Catalog,
@@ -108,71 +111,42 @@ def flat_flux_indicators(spark: SparkSession, raw_fluxes: DataFrame, catalog: Ca
     and to_pool one of its sink's (``Any`` matches every value, null included) and its type fits
     the cause: Disturbance needs a non-empty type, Annual Process a null or empty one.
     """
-    pools = _collection_pools(catalog)
-    routes = []
-    for f in catalog.fluxes:
-        cause = normalise_cause(f.source)
-        srcs, dsts = _lookup(pools, f.src), _lookup(pools, f.dst)
-        for s in (srcs if srcs is not None else [None]):
-            for d in (dsts if dsts is not None else [None]):
-                routes.append((s, d, f.name, cause))
-    facts = raw_fluxes.select(*flat_keys(classifiers), "disturbance_type", "disturbance_code",
-                              "from_pool", "to_pool", "flux_tc")
-    matched = _match_wildcards(facts, routes, ["from_pool", "to_pool"], ["indicator", "cause"],
-                               "indicator string, cause string", spark)
-    dist = _is_disturbance(F.col("disturbance_type"))
-    fits = ((F.col("cause") == COMBINED) | ((F.col("cause") == DISTURBANCE) & dist)
-            | ((F.col("cause") == ANNUAL_PROCESS) & ~dist))
-    keys = ["indicator", *flat_keys(classifiers), "disturbance_type", "disturbance_code"]
-    return matched.where(fits).groupBy(*[q(k) for k in keys]).agg(F.sum("flux_tc").alias("flux_tc"))
+    weights = _flux_weights(catalog, {f.name: {f.name: 1} for f in catalog.fluxes})
+    return _sums_of_fluxes(spark, raw_fluxes, weights, [*flat_keys(classifiers), "disturbance_type", "disturbance_code"])
+
+
+def _weighted_rollup(spark: SparkSession, rows: DataFrame, weights: dict[str, dict[str, int]], keys: list[str]) -> DataFrame:
+    """Sum report rows into the indicators that each counts for, given by the name in its column ``indicator``."""
+    indicators = list(dict.fromkeys(name for row in weights.values() for name in row))
+    columns = [q(k) for k in keys]
+    if not indicators:
+        return rows.where(F.lit(False)).select("indicator", *columns, "flux_tc")
+    lookup = weight_lookup(spark, {(k,): row for k, row in weights.items()}, indicators, "indicator string")
+    sums = side_by_side(rows.join(catalog_broadcast(lookup), "indicator"), columns, "flux_tc", len(indicators))
+    return one_row_each(sums, columns, [{"indicator": name} for name in indicators], "flux_tc").select("indicator", *columns, "flux_tc")
 
 
 def flat_flux_aggregates(spark: SparkSession, flux: DataFrame, catalog: Catalog,
                          classifiers: list[str]) -> DataFrame:
     """Flat flux indicators summed per flux collection and key, over all disturbance types."""
-    rows = list(dict.fromkeys((m, name) for name, members in catalog.flux_collections for m in members))
-    members = spark.createDataFrame(rows, "indicator string, _coll string")
-    keys = flat_keys(classifiers)
-    out = (flux.join(catalog_broadcast(members), "indicator")
-           .groupBy("_coll", *[q(k) for k in keys]).agg(F.sum("flux_tc").alias("flux_tc")))
-    return out.select(F.col("_coll").alias("indicator"), *[q(k) for k in keys], "flux_tc")
-
-
-def flat_stock_changes(spark: SparkSession, aggregates: DataFrame, catalog: Catalog,
-                       classifiers: list[str]) -> DataFrame:
-    """Signed sums of flat flux collections per stock change and key."""
-    terms = flat_stock_change_terms(spark, catalog).select(
-        F.col("indicator").alias("_sc"), F.col("flux_collection").alias("indicator"), "sign")
-    keys = flat_keys(classifiers)
-    out = (aggregates.join(catalog_broadcast(terms), "indicator")
-           .groupBy("_sc", *[q(k) for k in keys]).agg(F.sum(F.col("flux_tc") * F.col("sign")).alias("flux_tc")))
-    return out.select(F.col("_sc").alias("indicator"), *[q(k) for k in keys], "flux_tc")
-
+    weights: dict[str, dict[str, int]] = defaultdict(dict)
+    for name, members in catalog.flux_collections:
+        for member in members:
+            weights[member][name] = 1
+    return _weighted_rollup(spark, flux, weights, flat_keys(classifiers))
 
-def _stock_weights(catalog: Catalog) -> dict[tuple[str | None, str | None, bool], dict[str, int]]:
-    """What a flux adds to each stock change, by its pools and whether it is a disturbance.
 
-    The weight is the sum of the signs of all collections that count the flux; 0 if they cancel. ``None`` stands
-    for any pool that no collection lists.
-    """
+def _signs_by_collection(catalog: Catalog) -> dict[str, dict[str, int]]:
     signs: dict[str, dict[str, int]] = defaultdict(dict)
     for (change, collection), sign in flat_stock_change_signs(catalog).items():
         signs[collection][change] = sign
-    member_of: dict[str, set[str]] = defaultdict(set)
-    for collection, members in catalog.flux_collections:
-        for member in members:
-            member_of[member].add(collection)
-    pools = _collection_pools(catalog)
-    every = [*dict.fromkeys(p for names in pools.values() for p in names or []), None]
-    weights: dict[tuple[str | None, str | None, bool], dict[str, int]] = defaultdict(lambda: defaultdict(int))
-    for f in catalog.fluxes:
-        cause = normalise_cause(f.source)
-        kinds = {COMBINED: (True, False), DISTURBANCE: (True,), ANNUAL_PROCESS: (False,)}.get(cause, ())
-        ends = [every if names is None else names for names in (_lookup(pools, f.src), _lookup(pools, f.dst))]
-        for change, sign in [term for c in member_of[f.name] for term in signs[c].items()]:
-            for key in [(s, d, kind) for s in ends[0] for d in ends[1] for kind in kinds]:
-                weights[key][change] += sign
-    return weights
+    return signs
+
+
+def flat_stock_changes(spark: SparkSession, aggregates: DataFrame, catalog: Catalog,
+                       classifiers: list[str]) -> DataFrame:
+    """Signed sums of flat flux collections per stock change and key."""
+    return _weighted_rollup(spark, aggregates, _signs_by_collection(catalog), flat_keys(classifiers))
 
 
 def flat_stock_changes_of_fluxes(spark: SparkSession, raw_fluxes: DataFrame, catalog: Catalog,
@@ -180,33 +154,14 @@ def flat_stock_changes_of_fluxes(spark: SparkSession, raw_fluxes: DataFrame, cat
     """``flat_stock_changes`` straight from the fluxes: one scan and one shuffle.
 
     The flat rules are linear, so routes, collections and signs multiply into one weight per pool pair and
-    kind of flux. Each label gets the sums of all stock changes side by side, and a row for each that any of its
-    fluxes counts in.
+    kind of flux.
     """
-    weights = _stock_weights(catalog)
-    changes = list(dict.fromkeys(change for row in weights.values() for change in row))
-    keys = flat_keys(classifiers)
-    if not changes:
-        return raw_fluxes.where(F.lit(False)).select(F.lit("").alias("indicator"), *[q(k) for k in keys], "flux_tc")
-    lookup = spark.createDataFrame([(*key, [row.get(change) for change in changes]) for key, row in weights.items()],
-                                   "_src string, _dst string, _dist boolean, _weights array<int>")
-    listed = sorted({pool for key in weights for pool in key[:2] if pool is not None})
-
-    def known(pool: str) -> Column:
-        return F.when(F.col(pool).isin(listed), F.col(pool))
-
-    facts = raw_fluxes.select(*[q(k) for k in keys], "flux_tc", known("from_pool").alias("_from"), known("to_pool").alias("_to"),
-                              _is_disturbance(F.col("disturbance_type")).alias("_is_dist"))
-    matched = facts.join(catalog_broadcast(lookup), F.col("_from").eqNullSafe(F.col("_src")) & F.col("_to").eqNullSafe(F.col("_dst"))
-                         & (F.col("_is_dist") == F.col("_dist")))
-    weight = [F.col("_weights")[i] for i in range(len(changes))]
-    sums = matched.groupBy(*[q(k) for k in keys]).agg(
-        *[F.sum(F.col("flux_tc") * w).alias(f"_sum{i}") for i, w in enumerate(weight)],
-        *[F.max(w.isNotNull()).alias(f"_any{i}") for i, w in enumerate(weight)])
-    rows = F.array(*[F.struct(F.lit(change).alias("indicator"), F.col(f"_sum{i}").alias("flux_tc"), F.col(f"_any{i}").alias("counted"))
-                     for i, change in enumerate(changes)])
-    return (sums.select(*[q(k) for k in keys], F.explode(rows).alias("_cb_row")).where("_cb_row.counted")
-            .select("_cb_row.indicator", *[q(k) for k in keys], "_cb_row.flux_tc"))
+    signs = _signs_by_collection(catalog)
+    counts_in: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+    for collection, member in dict.fromkeys((name, m) for name, members in catalog.flux_collections for m in members):
+        for change, sign in signs.get(collection, {}).items():
+            counts_in[member][change] += sign
+    return _sums_of_fluxes(spark, raw_fluxes, _flux_weights(catalog, counts_in), flat_keys(classifiers))
 
 
 def flat_pool_indicators(spark: SparkSession, raw_pools: DataFrame, catalog: Catalog, spinup: Column,
@@ -216,15 +171,21 @@ def flat_pool_indicators(spark: SparkSession, raw_pools: DataFrame, catalog: Cat
     Years -1 and 0 of one label therefore give two rows with the spin-up year.
     """
     pools = _collection_pools(catalog)
-    routes = []
+    every = [*dict.fromkeys(p for names in pools.values() for p in names or []), None]
+    weights: dict[tuple[str | None], dict[str, int]] = defaultdict(dict)
     for name, coll in catalog.pool_indicators:
         names = _lookup(pools, coll)
-        routes += [(n, name) for n in (names if names is not None else [None])]
-    facts = raw_pools.select(*flat_keys(classifiers), "pool", "pool_tc")
-    matched = _match_wildcards(facts, list(dict.fromkeys(routes)), ["pool"], ["indicator"],
-                               "indicator string", spark)
+        for pool in every if names is None else names:
+            weights[(pool,)][name] = 1
     keys = flat_keys(classifiers)
-    grouped = matched.groupBy("indicator", *[q(k) for k in keys]).agg(F.sum("pool_tc").alias("pool_tc"))
+    columns, indicators = [q(k) for k in keys], list(dict.fromkeys(name for row in weights.values() for name in row))
+    if not indicators:
+        return raw_pools.where(F.lit(False)).select(F.lit("").alias("indicator"), *columns, "pool_tc")
+    lookup = weight_lookup(spark, weights, indicators, "_pool string")
+    facts = raw_pools.select(*columns, _known("pool", {k[0] for k in weights}).alias("_known"), "pool_tc")
+    matched = facts.join(catalog_broadcast(lookup), F.col("_known").eqNullSafe(F.col("_pool")))
+    grouped = one_row_each(side_by_side(matched, columns, "pool_tc", len(indicators)), columns,
+                           [{"indicator": name} for name in indicators], "pool_tc")
     return grouped.select("indicator", relabel_spinup(F.col("year"), spinup).alias("year"),
                           *[q(k) for k in keys[1:]], "pool_tc")
 

@@ -118,15 +118,15 @@ def raw_fluxes(star: StarTables) -> DataFrame:
     events = star.disturbancedimension.select(
         *p, F.col("id").alias("disturbancedimid"), "previouslocationdimid",
         F.col("disturbancetypedimid").alias("_cb_dt"), F.lit(True).alias("_cb_event"))
-    # Every flux keeps its own row, so those of a busy location cannot be summed before the join.
-    rows = (join_busy(star.fluxes, location_labels(star), [*p, "locationdimid"], "locationdimid",
-                      busy_keys(star.fluxes, "locationdimid"), ["disturbancedimid", "poolsrcdimid", "pooldstdimid", "fluxvalue"])
-            .join(src, "poolsrcdimid").join(dst, "pooldstdimid"))
-    # Events take their type and previous labels first, so the fluxes meet them in one join.
+    # Events take their type and previous labels first, so the fluxes meet them in one join. That join comes before
+    # the fluxes have labels of their own: it moves ids and numbers only.
     events = (events.join(_prev_labels(star), [*p, "previouslocationdimid"], "left")
               .join(_types(star), [*p, "_cb_dt"], "left").drop("previouslocationdimid", "_cb_dt"))
-    rows = join_optional(rows, events, [*p, "disturbancedimid"], "disturbancedimid",
-                         ["locationdimid", "from_pool", "to_pool", "fluxvalue"])
+    rows = join_optional(star.fluxes.join(src, "poolsrcdimid").join(dst, "pooldstdimid"), events, [*p, "disturbancedimid"],
+                         "disturbancedimid", ["locationdimid", "poolsrcdimid", "pooldstdimid", "fluxvalue"])
+    # Every flux keeps its own row, so those of a busy location cannot be summed before the join.
+    rows = join_busy(rows, location_labels(star), [*p, "locationdimid"], "locationdimid", busy_keys(star.fluxes, "locationdimid"),
+                     ["disturbancedimid", "poolsrcdimid", "pooldstdimid", "fluxvalue"])
     dtype = (F.when(F.col("_cb_event"), F.col("disturbance_type"))
              .when(F.col("disturbancedimid").isNull() & (F.col("moduleinfodimid") == 1), F.lit("")))
     return rows.select(*p, "year", *[q(c) for c in C], "unfccc_land_class",
