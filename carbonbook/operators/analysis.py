@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonbook.functions.joins import catalog_broadcast, join_optional
 from carbonbook.functions.labels import null_safe_on, q
+from carbonbook.functions.sums import side_by_side, weight_lookup
 from carbonbook.sources.star import StarTables
 
 # Accounting identities of the default catalog: (text, left-hand indicators, right-hand terms).
@@ -217,21 +218,25 @@ def stratum_nbp_quantiles(changes: DataFrame, ages: DataFrame, classifiers: list
                     F.col("_q")[2].alias("p90")))
 
 
-def reconcile(star: DataFrame, flat: DataFrame, keys: list[str], value: str, nullable: list[str],
+def reconcile(star: DataFrame, flat: DataFrame, keys: list[str], value: str, indicators: list[str],
               rel: float = 1e-9) -> DataFrame:
-    """Full outer match of two totals per key (nulls equal); rows where they differ.
+    """Match two totals per indicator and key (nulls equal); rows where they differ.
 
-    A missing side counts as 0; the difference is flat - star.
+    A missing side counts as 0; the difference is flat - star. The rows of both sides are stacked and summed
+    once, all indicators of a key in one row, so nothing is joined.
     """
-    a = star.groupBy(*[q(k) for k in keys]).agg(F.sum(value).alias("star_tc"))
-    b = flat.groupBy(*[q(k) for k in keys]).agg(F.sum(value).alias("flat_tc"))
-    exact = [k for k in keys if k not in nullable]
-    joined = a.join(b, null_safe_on(a, b, [k for k in keys if k in nullable], exact), "full")
-    s = F.coalesce(F.col("star_tc"), F.lit(0.0))
-    f = F.coalesce(F.col("flat_tc"), F.lit(0.0))
+    names, columns = list(dict.fromkeys(indicators)), [q(k) for k in keys]
+    places = [(name, side) for side in (False, True) for name in names]
+    lookup = weight_lookup(star.sparkSession, {place: {place: 1} for place in places}, places, "indicator string, _flat boolean")
+    rows = reduce(DataFrame.unionByName, [frame.select("indicator", *columns, value, F.lit(side).alias("_flat"))
+                                          for frame, side in ((star, False), (flat, True))])
+    sums = side_by_side(rows.join(catalog_broadcast(lookup), ["indicator", "_flat"]), columns, value, len(places))
+    pairs = ", ".join(f"struct(coalesce(_cb_sum{i}, 0D) as star_tc, coalesce(_cb_sum{i + len(names)}, 0D) as flat_tc)" for i in range(len(names)))
+    s, f = F.col("_cb_row.star_tc"), F.col("_cb_row.flat_tc")
     differs = F.abs(f - s) > F.lit(rel) * F.greatest(F.abs(s), F.abs(f))
-    return joined.where(differs).select(*[F.coalesce(a[f"`{k}`"], b[f"`{k}`"]).alias(k) for k in keys],
-                                        s.alias("star_tc"), f.alias("flat_tc"), (f - s).alias("difference"))
+    return (sums.select(*columns, F.expr(f"posexplode(array({pairs})) as (_cb_at, _cb_row)")).where(differs)
+            .select(F.lit(names)[F.col("_cb_at")].alias("indicator"), *columns, s.alias("star_tc"), f.alias("flat_tc"),
+                    (f - s).alias("difference")))
 
 
 def counted_events(star: StarTables) -> DataFrame:

@@ -436,10 +436,9 @@ def stratum_nbp_quantiles(spark: SparkSession, star_path: str) -> DataFrame:
 def star_flat_flux_reconciliation(spark: SparkSession, star_path: str) -> DataFrame:
     star, catalog = load(spark, star_path)
     flat = star_to_flat(star)
-    keys = ["indicator", *fl.flat_keys(star.classifiers)]
     return an.reconcile(st.flux_indicators(spark, star, catalog),
                         fl.flat_flux_indicators(spark, flat.get("raw_fluxes"), catalog, flat.classifiers),
-                        keys, "flux_tc", star.classifiers)
+                        fl.flat_keys(star.classifiers), "flux_tc", [f.name for f in catalog.fluxes])
 
 
 def star_flat_pool_reconciliation(spark: SparkSession, star_path: str) -> DataFrame:
@@ -447,10 +446,9 @@ def star_flat_pool_reconciliation(spark: SparkSession, star_path: str) -> DataFr
     flat = star_to_flat(star)
     spin = fl.spinup_value(flat.get("raw_ages"))
     flat_pools = fl.flat_pool_indicators(spark, flat.get("raw_pools"), catalog, spin, flat.classifiers)
-    keys = ["indicator", *fl.flat_keys(star.classifiers)]
     return an.reconcile(st.pool_indicators(spark, star, catalog).withColumnRenamed("pool_tc", "flux_tc"),
                         flat_pools.where(F.col("year") > spin).withColumnRenamed("pool_tc", "flux_tc"),
-                        keys, "flux_tc", star.classifiers)
+                        fl.flat_keys(star.classifiers), "flux_tc", [name for name, _ in catalog.pool_indicators])
 
 
 def disturbance_flux_coverage(spark: SparkSession, star_path: str) -> DataFrame:
