@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ WINDOW = 8
 SYMBOLS = byte_class([(ord(c), ord(c)) for c in "#*$%&|<>"])
 _CONTINUATION = byte_class([(0x80, 0xBF)])
 _SCHEMA = ("doc_id long, source string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, lines array<long>, line_words array<int>")
+           "n_repeat_words long, lines array<long>, line_words array<int>, text string")
 
 
 def repeated(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +31,19 @@ def repeated(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     return later, twice
 
 
+def normal_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end, text, words and hash without letter case and white space of each line that has a word.
+
+    ``starts`` and ``ends`` are those of the words.
+    """
+    line_start, line_end, line_first = spans(data != 0x0A, offsets)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(line_first))
+    from_word, to_word = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
+    worded = to_word > from_word
+    normal = RangeHash(mix(RangeHash(LOWER[data]).of(starts, ends))).of(from_word[worded], to_word[worded])
+    return line_start[worded], line_end[worded], owner[worded], (to_word - from_word)[worded], normal
+
+
 def measure_slice(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The counts of each text, and the hash and words of each distinct normalised line."""
     def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -42,13 +56,8 @@ def measure_slice(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     whole = np.flatnonzero(owner[:len(windows)] == owner[len(owner) - len(windows):]) if len(windows) else np.zeros(0, np.int64)
     at = whole[repeated(windows[whole], owner[whole])[1]]
 
-    line_start, line_end, line_first = spans(data != 0x0A, offsets)
-    line_owner = np.repeat(np.arange(len(words)), np.diff(line_first))
-    from_word, to_word = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
-    worded = to_word > from_word
-    raw = RangeHash(data).of(line_start[worded], line_end[worded])
-    normal = RangeHash(mix(RangeHash(LOWER[data]).of(starts, ends))).of(from_word[worded], to_word[worded])
-    line_words, line_owner = (to_word - from_word)[worded], line_owner[worded]
+    line_start, line_end, line_owner, line_words, normal = normal_lines(data, offsets, starts, ends)
+    raw = RangeHash(data).of(line_start, line_end)
     # One entry for each distinct line of a text, with the words of all its occurrences.
     again, _ = repeated(normal, line_owner)
     keyed = mix(normal + mix(line_owner.astype(np.uint64) + np.uint64(1)))
@@ -67,15 +76,34 @@ def measure_slice(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     }
 
 
+def cut_lines(data: np.ndarray, offsets: np.ndarray, dropped: list[list[int] | None]) -> list[bytes]:
+    """Each text without the lines whose hashes are in its list; the others stay as they are, empty ones too."""
+    starts, ends, _ = spans(NOT_BLANK[data], offsets)
+    line_start, _, owner, _, normal = normal_lines(data, offsets, starts, ends)
+    newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    first = np.searchsorted(owner, np.arange(len(offsets)))
+    out = []
+    for k, lines in enumerate(dropped):
+        text = data[offsets[k]:offsets[k + 1]].tobytes()
+        if lines:
+            at = slice(first[k], first[k + 1])
+            cut = np.isin(normal[at].view(np.int64), lines)
+            numbers = set((newlines[line_start[at][cut]] - newlines[offsets[k]]).tolist())
+            text = b"\n".join(line for i, line in enumerate(text.split(b"\n")) if i not in numbers)
+        out.append(text)
+    return out
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Every document's id, host, text hash and counts, with its distinct normalised lines."""
+    """Every document's id, host, text hash, counts and text, with its distinct normalised lines."""
     def measure(batch: pa.RecordBatch):
         for first, end, data, offsets in text_slices(batch.column(3)):
             found = measure_slice(data, offsets)
             counts = found.pop("line_counts")
             lists = {k: list_array(found.pop(k), counts) for k in ("lines", "line_words")}
             keys = {n: batch.column(i).slice(first, end - first) for i, n in enumerate(("doc_id", "source", "text_hash"))}
-            yield pa.record_batch(keys | {k: pa.array(v.astype(np.int64)) for k, v in found.items()} | lists)
+            yield pa.record_batch(keys | {k: pa.array(v.astype(np.int64)) for k, v in found.items()} | lists
+                                  | {"text": batch.column(3).slice(first, end - first)})
 
     hashed = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), "text")
     return map_columns(hashed, measure, ["doc_id", "source", "text_hash", "text"], _SCHEMA)
@@ -92,17 +120,17 @@ def boilerplate_lines(lines: DataFrame, texts: DataFrame, most_texts: int, most_
 
 
 def quality_rules(docs: DataFrame, most_texts: int = 5, lost_share: float = 0.5, most_share: float = 0.02) -> DataFrame:
-    """Apply the rules to documents with doc_id, text and source (the host).
+    """Apply the rules to documents with doc_id, text and source (the host), and cut boilerplate from their texts.
 
     Lines are compared without letter case (A to Z) and white space. A line that stands in more than
     ``most_share`` of the different texts of one host, and in more than ``most_texts``, is
-    boilerplate, however many texts the host has; a document that loses more than
+    boilerplate, however many texts the host has, and is removed; a document that loses more than
     ``lost_share`` of its words with such lines is depleted. base_failed marks texts of fewer than
     20 words or with over 30 % repeated words; kept is false for these and for depleted documents.
 
-    Returns one row per input row: doc_id, the counts, base_failed, kept and n_boilerplate_words. A
-    null text is empty; rows without a source form one host. Copies of a text count once, so a host
-    that repeats whole documents does not lose their lines.
+    Returns one row per input row: doc_id, the counts of the whole text, base_failed, kept, n_boilerplate_words
+    and text, which is what is left. A null text counts as empty and stays null; rows without a source form one
+    host. Copies of a text count once, so a host that repeats whole documents does not lose their lines.
     """
     measured = stored(measure_texts(docs), "line-counts")
     hosted = measured.withColumn("host", F.coalesce("source", F.lit("")))
@@ -111,34 +139,22 @@ def quality_rules(docs: DataFrame, most_texts: int = 5, lost_share: float = 0.5,
              .select("host", "text_hash", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words")))
     boilerplate = boilerplate_lines(lines, hosted.select("host", "text_hash").distinct(), most_texts, most_share)
     lost = (lines.join(boilerplate, ["host", "line"]).groupBy("host", "text_hash")
-            .agg(F.sum("words").alias("n_boilerplate_words")))
-    rows = hosted.drop("lines", "line_words")
+            .agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("line").alias("dropped")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     n_lost = F.coalesce("n_boilerplate_words", F.lit(0))
-    return (rows.join(lost, ["host", "text_hash"], "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & (n_lost <= lost_share * F.col("n_words"))).alias("kept"),
-                    n_lost.alias("n_boilerplate_words")))
-
-
-def _normal(line):
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-
-
-def without_boilerplate(docs: DataFrame, most_texts: int = 5, most_share: float = 0.02) -> DataFrame:
-    """The documents with boilerplate lines cut from their texts; other columns stay as they are.
-
-    Uses the same lines as ``quality_rules``. A null text stays null.
-    """
-    texts = docs.select(F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_hash"), "text").distinct()
-    lines = (texts.select("host", "text_hash", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-             .select("host", "text_hash", _normal("line").alias("line")).where("line <> ''").distinct())
-    frequent = boilerplate_lines(lines, texts, most_texts, most_share)
-    dropped = (lines.join(frequent, ["host", "line"]).groupBy("host", "text_hash")
-               .agg(F.collect_set("line").alias("dropped")))
-    left, right = docs.alias("d"), dropped.alias("r")
-    joined = left.join(right, (F.coalesce(docs["source"], F.lit("")) == F.col("r.host"))
-                       & (F.xxhash64(docs["text"]) == F.col("r.text_hash")), "left")
-    cut = F.concat_ws("\n", F.filter(F.split(F.col("d.text"), "\n"), lambda x: ~F.array_contains(F.col("r.dropped"), _normal(x))))
-    return joined.select(*[F.when(F.col("r.dropped").isNull(), F.col("d.text")).otherwise(cut).alias(c) if c == "text"
-                           else F.col(f"d.`{c}`") for c in docs.columns])
+    judged = (hosted.drop("lines", "line_words").join(lost, ["host", "text_hash"], "left")
+              .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                      failed.alias("base_failed"), (~failed & (n_lost <= lost_share * F.col("n_words"))).alias("kept"),
+                      n_lost.cast("long").alias("n_boilerplate_words"), "text", "dropped"))
+    names = judged.columns[:-1]
+
+    def cut(batch: pa.RecordBatch):
+        texts, dropped = batch.column(len(names) - 1), batch.column(len(names))
+        for first, end, data, offsets in text_slices(texts):
+            left = pa.array(cut_lines(data, offsets, dropped.slice(first, end - first).to_pylist()), pa.binary()).cast(pa.string())
+            part = [batch.column(i).slice(first, end - first) for i in range(len(names) - 1)]
+            whole = texts.slice(first, end - first)
+            yield pa.record_batch([*part, pc.if_else(whole.is_null(), pa.scalar(None, pa.string()), left)], names=names)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in judged.dtypes[:-1])
+    return map_columns(judged, cut, judged.columns, schema)

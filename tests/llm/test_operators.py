@@ -68,6 +68,15 @@ def test_lines_that_a_host_repeats_deplete_a_document(spark):
     assert result == {**dict.fromkeys(range(6), False), 9: True}
 
 
+def test_lines_that_a_host_repeats_are_cut_from_the_texts(spark):
+    # Sites' menus, made up for the test; letter case and white space differ, but not beyond ASCII.
+    menus = ["Home  ÉTÉ about", "home été ABOUT", "HOME ÉTÉ\tAbout "]
+    rows = [(k, f"{menus[k % 3]}\n\nown{k} text\nlast{k}\n{menus[k % 3]}", "h") for k in range(12)] + [(20, None, "h"), (21, menus[0], "other")]
+    result = {r.doc_id: r.text for r in line_frequency.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    mended = {k: f"\nown{k} text\nlast{k}" if k % 3 != 1 else rows[k][1] for k in range(12)}
+    assert result == {**mended, 20: None, 21: menus[0]}
+
+
 @pytest.mark.parametrize("size", [50, 500])
 def test_the_verdict_on_a_line_does_not_depend_on_the_number_of_texts(spark, size):
     common, rare = made_up_words("common", 25), made_up_words("rare", 25)
