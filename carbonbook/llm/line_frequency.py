@@ -15,8 +15,9 @@ from carbonbook.llm.tables import stored
 WINDOW = 8
 SYMBOLS = byte_class([(ord(c), ord(c)) for c in "#*$%&|<>"])
 _CONTINUATION = byte_class([(0x80, 0xBF)])
-_SCHEMA = ("doc_id long, source string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, lines array<long>, line_words array<int>, text string")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words")
+# Most boilerplate lines, of all hosts together, that are shipped whole to every task.
+BROADCAST_LINES = 2_000_000
 
 
 def repeated(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +45,11 @@ def normal_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends
     return line_start[worded], line_end[worded], owner[worded], (to_word - from_word)[worded], normal
 
 
-def measure_slice(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """The counts of each text, and the hash and words of each distinct normalised line."""
+def measure_slice(data: np.ndarray, offsets: np.ndarray, common: list[np.ndarray]) -> tuple[dict[str, np.ndarray], list[bytes]]:
+    """The counts of each text, and the text without the lines whose hashes are in its array of ``common``.
+
+    Other lines stay as they are, empty ones too.
+    """
     def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
@@ -58,65 +62,58 @@ def measure_slice(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
 
     line_start, line_end, line_owner, line_words, normal = normal_lines(data, offsets, starts, ends)
     raw = RangeHash(data).of(line_start, line_end)
-    # One entry for each distinct line of a text, with the words of all its occurrences.
-    again, _ = repeated(normal, line_owner)
-    keyed = mix(normal + mix(line_owner.astype(np.uint64) + np.uint64(1)))
-    order = np.argsort(keyed, kind="stable")
-    group = np.cumsum(~again[order]) - 1
-    total = np.bincount(group, line_words[order], minlength=int((~again).sum())).astype(np.int32)
-    sums = np.zeros(len(normal), np.int32)
-    sums[order[~again[order]]] = total
+    lost, texts = cut_lines(data, offsets, common, line_start, line_owner, line_words, normal)
     return {
         "n_words": words, "word_chars": per_text(NOT_BLANK[data] & ~_CONTINUATION[data], offsets),
         "n_symbols": per_text(SYMBOLS[data], offsets),
         "n_dup_lines": np.bincount(line_owner[repeated(raw, line_owner)[0]], minlength=len(words)),
-        "n_repeat_words": per_text(covered(len(starts), at, at + WINDOW), first),
-        "lines": normal[~again].view(np.int64), "line_words": sums[~again],
-        "line_counts": np.bincount(line_owner[~again], minlength=len(words)),
-    }
+        "n_repeat_words": per_text(covered(len(starts), at, at + WINDOW), first), "n_boilerplate_words": lost,
+    }, texts
 
 
-def cut_lines(data: np.ndarray, offsets: np.ndarray, dropped: list[list[int] | None]) -> list[bytes]:
-    """Each text without the lines whose hashes are in its list; the others stay as they are, empty ones too."""
-    starts, ends, _ = spans(NOT_BLANK[data], offsets)
-    line_start, _, owner, _, normal = normal_lines(data, offsets, starts, ends)
+def cut_lines(data: np.ndarray, offsets: np.ndarray, common: list[np.ndarray], line_start: np.ndarray, owner: np.ndarray,
+              line_words: np.ndarray, normal: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The words that each text loses with its common lines, and what is left of it."""
     newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
     first = np.searchsorted(owner, np.arange(len(offsets)))
-    out = []
-    for k, lines in enumerate(dropped):
+    lost, texts = np.zeros(len(common), np.int64), []
+    for k, lines in enumerate(common):
         text = data[offsets[k]:offsets[k + 1]].tobytes()
-        if lines:
-            at = slice(first[k], first[k + 1])
-            cut = np.isin(normal[at].view(np.int64), lines)
+        at = slice(first[k], first[k + 1])
+        cut = np.isin(normal[at].view(np.int64), lines) if len(lines) else np.zeros(0, bool)
+        if cut.any():
+            lost[k] = line_words[at][cut].sum()
             numbers = set((newlines[line_start[at][cut]] - newlines[offsets[k]]).tolist())
             text = b"\n".join(line for i, line in enumerate(text.split(b"\n")) if i not in numbers)
-        out.append(text)
-    return out
+        texts.append(text)
+    return lost, texts
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """Every document's id, host, text hash, counts and text, with its distinct normalised lines."""
-    def measure(batch: pa.RecordBatch):
-        for first, end, data, offsets in text_slices(batch.column(3)):
-            found = measure_slice(data, offsets)
-            counts = found.pop("line_counts")
-            lists = {k: list_array(found.pop(k), counts) for k in ("lines", "line_words")}
-            keys = {n: batch.column(i).slice(first, end - first) for i, n in enumerate(("doc_id", "source", "text_hash"))}
-            yield pa.record_batch(keys | {k: pa.array(v.astype(np.int64)) for k, v in found.items()} | lists
-                                  | {"text": batch.column(3).slice(first, end - first)})
+def lines_of_texts(hosted: DataFrame) -> DataFrame:
+    """The host and hash of every text, with the hashes of its different lines."""
+    def find(batch: pa.RecordBatch):
+        for first, end, data, offsets in text_slices(batch.column(2)):
+            starts, ends, _ = spans(NOT_BLANK[data], offsets)
+            _, _, owner, _, normal = normal_lines(data, offsets, starts, ends)
+            new = ~repeated(normal, owner)[0]
+            lines = list_array(normal[new].view(np.int64), np.bincount(owner[new], minlength=end - first))
+            yield pa.record_batch([*(batch.column(i).slice(first, end - first) for i in range(2)), lines], names=["host", "text_hash", "lines"])
 
-    hashed = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), "text")
-    return map_columns(hashed, measure, ["doc_id", "source", "text_hash", "text"], _SCHEMA)
+    hashed = hosted.select("host", F.xxhash64("text").alias("text_hash"), "text")
+    return map_columns(hashed, find, hashed.columns, "host string, text_hash long, lines array<long>")
 
 
-def boilerplate_lines(lines: DataFrame, texts: DataFrame, most_texts: int, most_share: float) -> DataFrame:
+def boilerplate_lines(texts: DataFrame, most_texts: int, most_share: float) -> DataFrame:
     """(host, line) of the lines in more than ``most_texts`` and ``most_share`` of a host's different texts.
 
-    ``texts`` has a row for each of them, ``lines`` one for each different line in them.
+    ``texts`` has the host, hash and lines of each text. Only counts above ``most_texts`` are stored.
     """
-    sizes = texts.groupBy("host").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > most_texts)
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_texts)
-    return counts.join(sizes, "host").where(F.col("n") > most_share * F.col("n_texts")).select("host", "line")
+    # The line null stands once for each text, so its count is the number of a host's texts.
+    each = texts.dropDuplicates(["host", "text_hash"]).select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
+    counts = stored(each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_texts), "line-counts")
+    sizes = counts.where("line is null").select("host", F.col("n").alias("n_texts"))
+    return (counts.where("line is not null").join(sizes, "host").where(F.col("n") > most_share * F.col("n_texts"))
+            .select("host", "line"))
 
 
 def quality_rules(docs: DataFrame, most_texts: int = 5, lost_share: float = 0.5, most_share: float = 0.02) -> DataFrame:
@@ -131,30 +128,29 @@ def quality_rules(docs: DataFrame, most_texts: int = 5, lost_share: float = 0.5,
     Returns one row per input row: doc_id, the counts of the whole text, base_failed, kept, n_boilerplate_words
     and text, which is what is left. A null text counts as empty and stays null; rows without a source form one
     host. Copies of a text count once, so a host that repeats whole documents does not lose their lines.
+
+    The documents are read twice, first for their lines' hashes. Texts are neither stored nor shuffled: each
+    host's boilerplate goes to them, unless it is more than ``BROADCAST_LINES`` in all.
     """
-    measured = stored(measure_texts(docs), "line-counts")
-    hosted = measured.withColumn("host", F.coalesce("source", F.lit("")))
-    lines = (hosted.select("host", "text_hash", "lines", "line_words").dropDuplicates(["host", "text_hash"])
-             .select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
-             .select("host", "text_hash", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words")))
-    boilerplate = boilerplate_lines(lines, hosted.select("host", "text_hash").distinct(), most_texts, most_share)
-    lost = (lines.join(boilerplate, ["host", "line"]).groupBy("host", "text_hash")
-            .agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("line").alias("dropped")))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    n_lost = F.coalesce("n_boilerplate_words", F.lit(0))
-    judged = (hosted.drop("lines", "line_words").join(lost, ["host", "text_hash"], "left")
-              .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      failed.alias("base_failed"), (~failed & (n_lost <= lost_share * F.col("n_words"))).alias("kept"),
-                      n_lost.cast("long").alias("n_boilerplate_words"), "text", "dropped"))
-    names = judged.columns[:-1]
-
-    def cut(batch: pa.RecordBatch):
-        texts, dropped = batch.column(len(names) - 1), batch.column(len(names))
+    hosted = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "text")
+    boilerplate = stored(boilerplate_lines(lines_of_texts(hosted), most_texts, most_share), "boilerplate")
+    by_host = boilerplate.groupBy("host").agg(F.collect_list("line").alias("common"))
+    if boilerplate.count() <= BROADCAST_LINES:
+        by_host = F.broadcast(by_host)
+    with_common = hosted.join(by_host, "host", "left").select("doc_id", "text", F.coalesce("common", F.array().cast("array<long>")).alias("common"))
+
+    def measure(batch: pa.RecordBatch):
+        ids, texts, common = batch.columns
+        bounds, lines = common.offsets.to_numpy(), common.values.to_numpy()
         for first, end, data, offsets in text_slices(texts):
-            left = pa.array(cut_lines(data, offsets, dropped.slice(first, end - first).to_pylist()), pa.binary()).cast(pa.string())
-            part = [batch.column(i).slice(first, end - first) for i in range(len(names) - 1)]
+            counts, left = measure_slice(data, offsets, [lines[bounds[k]:bounds[k + 1]] for k in range(first, end)])
             whole = texts.slice(first, end - first)
-            yield pa.record_batch([*part, pc.if_else(whole.is_null(), pa.scalar(None, pa.string()), left)], names=names)
+            text = pc.if_else(whole.is_null(), pa.scalar(None, pa.string()), pa.array(left, pa.binary()).cast(pa.string()))
+            yield pa.record_batch([ids.slice(first, end - first), *(pa.array(counts[name].astype(np.int64)) for name in _COUNTS), text],
+                                  names=["doc_id", *_COUNTS, "text"])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in judged.dtypes[:-1])
-    return map_columns(judged, cut, judged.columns, schema)
+    schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *(f"{name} long" for name in _COUNTS), "text string"])
+    measured = map_columns(with_common, measure, with_common.columns, schema)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    kept = ~failed & (F.col("n_boilerplate_words") <= lost_share * F.col("n_words"))
+    return measured.select("doc_id", *_COUNTS[:-1], failed.alias("base_failed"), kept.alias("kept"), "n_boilerplate_words", "text")

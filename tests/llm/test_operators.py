@@ -86,6 +86,11 @@ def test_the_verdict_on_a_line_does_not_depend_on_the_number_of_texts(spark, siz
     assert {r.doc_id for r in result if not r.kept} == set(range(0, size, 5))
 
 
+def test_the_quality_rules_do_not_shuffle_texts(docs):
+    plan = line_frequency.quality_rules(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan.split("BroadcastExchange")[0] and "SortMergeJoin" not in plan
+
+
 def test_benchmark_words(spark, docs, texts):
     items = [(1, " ".join(texts[41].split()[30:60]).upper()), (2, "One, two"), (3, None), (4, ""), (5, texts[5])]
     found = decontaminate.hit_counts(decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")))
