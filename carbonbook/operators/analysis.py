@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carbonbook.functions.joins import catalog_broadcast, join_optional
 from carbonbook.functions.labels import null_safe_on, q
 from carbonbook.functions.sums import side_by_side, weight_lookup
+from carbonbook.session import ensure_checkpoint_dir
 from carbonbook.sources.star import StarTables
 
 # Accounting identities of the default catalog: (text, left-hand indicators, right-hand terms).
@@ -496,17 +497,20 @@ def error_impact(star: StarTables, labels: DataFrame, stock_pools: DataFrame) ->
 def carbon_source_periods(changes: DataFrame, region: list[str]) -> DataFrame:
     """The longest runs of consecutive years in which a region's net biome production is below 0.
 
-    ``ongoing`` tells whether a run lasts to the last year with production anywhere.
+    ``ongoing`` tells whether a run lasts to the last year with production anywhere. The yearly totals of
+    the regions are stored first, as both the runs and that last year come from them.
     """
+    ensure_checkpoint_dir(changes.sparkSession)
     nbp = changes.where((F.col("indicator") == "NBP") & (F.col("year") > 0))
     keys = [q(c) for c in region]
-    losses = nbp.groupBy(*keys, "year").agg(F.sum("flux_tc").alias("nbp_tc")).where("nbp_tc < 0")
+    totals = nbp.groupBy(*keys, "year").agg(F.sum("flux_tc").alias("nbp_tc")).checkpoint()
+    losses = totals.where("nbp_tc < 0")
     # Within a run, the year and its rank rise together.
     run = F.col("year") - F.row_number().over(Window.partitionBy(*keys).orderBy("year"))
     periods = losses.withColumn("_run", run).groupBy(*keys, "_run").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).cast("int").alias("years"),
         F.sum("nbp_tc").alias("nbp_tc"))
-    return periods.drop("_run").withColumn("ongoing", F.col("last_year") == nbp.agg(F.max("year")).scalar())
+    return periods.drop("_run").withColumn("ongoing", F.col("last_year") == totals.agg(F.max("year")).scalar())
 
 
 def disturbance_return_intervals(disturbed: DataFrame, ages: DataFrame, zone: str) -> DataFrame:
