@@ -86,9 +86,14 @@ def test_the_verdict_on_a_line_does_not_depend_on_the_number_of_texts(spark, siz
     assert {r.doc_id for r in result if not r.kept} == set(range(0, size, 5))
 
 
-def test_the_quality_rules_do_not_shuffle_texts(docs):
-    plan = line_frequency.quality_rules(docs)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning" not in plan.split("BroadcastExchange")[0] and "SortMergeJoin" not in plan
+def test_the_quality_rules_do_not_shuffle_texts(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if the documents were a large table.
+    try:
+        plan = line_frequency.quality_rules(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_benchmark_words(spark, docs, texts):
