@@ -38,6 +38,20 @@ def test_status_of_every_row(spark):
     assert {r.status: r.rows for r in comparing.compare_report_sets(old, old, target).collect()} == {"removed": 0, "added": 0, "changed": 0, "same": 5}
 
 
+def test_labels_are_shuffled_once_for_a_stratum(spark):
+    rows = spark.range(2000).selectExpr("concat('flux ', id % 50) as indicator", "concat('stand ', id div 50) as zone", "double(id) as flux_tc")
+    changes = comparing.compare_rows(rows, rows.withColumn("flux_tc", F.col("flux_tc") + 1))
+    assert {(r.status, r["count"]) for r in changes.groupBy("status").count().collect()} == {("changed", 2000)}
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert len(keys) == 1 and "zone" in keys[0] and "indicator" not in keys[0]
+
+
+def test_rows_that_repeat_match_each_other(spark):
+    old, new = (spark.createDataFrame([("a", "x", v)] * n, "indicator string, zone string, flux_tc double") for v, n in ((1.0, 2), (2.0, 3)))
+    assert [r.status for r in comparing.compare_rows(old, new).collect()] == ["changed"] * 6
+
+
 def test_parts_of_a_landscape_give_the_reports_of_the_whole(spark, sf001):
     star = read_star(spark, sf001)
     halves = {name: table if name == "pooldimension" else
