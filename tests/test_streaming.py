@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
+
 from carbonbook.operators import star as st
 from carbonbook.plans.jobs import load, star_stock_changes
 from carbonbook.sources.sinks import ReportSink
@@ -102,3 +104,21 @@ def test_only_years_with_changed_totals_are_rewritten(spark, tmp_path):
     assert second == [("a", 2001, 1.0), ("a", 2002, 3.0), ("b", 2001, 2.5)]
     assert later["year=2002"] == files["year=2002"] and later["year=2001"] != files["year=2001"]
     assert update(*changed) == (second, later)
+
+
+def test_state_and_totals_stay_out_of_memory(spark, sf001, tmp_path, monkeypatch):
+    star, catalog = load(spark, sf001)
+    levels, update = [], YearlyReport.update
+
+    def watched(report, totals, epoch_id):
+        persist = type(totals).persist
+        monkeypatch.setattr(type(totals), "persist", lambda frame, *level: levels.append(level) or persist(frame, *level))
+        update(report, totals, epoch_id)
+
+    monkeypatch.setattr(YearlyReport, "update", watched)
+    stream = read_fact_stream(spark, f"{sf001}/{{fluxes}}.parquet", star.fluxes)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    stream_flux_indicators(spark, star, catalog, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    assert levels and all(level == (StorageLevel.DISK_ONLY,) for level in levels)
+    assert list((tmp_path / "checkpoint/state").rglob("*.zip")) and not list((tmp_path / "checkpoint/state").rglob("*.delta"))
