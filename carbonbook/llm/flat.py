@@ -102,6 +102,14 @@ class RangeHash:
         return (self._prefix[length:] - self._prefix[:n]) * RangeHash._inverses[:n]
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """The hash of every row of a byte matrix, taken column by column, so it needs only one number for each row."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        hashes = hashes * np.uint64(_BASE) + RangeHash._letters[column]
+    return hashes
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that makes every bit depend on every other."""
     h = hashes ^ (hashes >> np.uint64(32))

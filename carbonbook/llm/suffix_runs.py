@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonbook.llm.flat import RangeHash, covered, map_columns, mix, text_slices
+from carbonbook.llm.flat import RangeHash, covered, map_columns, mix, row_hashes, text_slices
 from carbonbook.llm.passages import known_id
 
 LENGTH = 100
@@ -249,8 +249,8 @@ def _runs(held: list[tuple], parts: int) -> Iterator[pa.RecordBatch]:
     sent; for the others the covered range is known and goes out as it is."""
     found, right, left, after, before, ids, hashes, at = (np.concatenate(x) for x in zip(*held))
     rank = np.lexsort((at, hashes, ids))
-    around = np.ascontiguousarray(np.hstack([right, left, after[:, None].astype(np.uint8), before[:, None].astype(np.uint8)])[rank])
-    whole = RangeHash(around.ravel()).of(np.arange(len(rank)) * around.shape[1], np.arange(1, len(rank) + 1) * around.shape[1])
+    around = np.hstack([right, left, after[:, None].astype(np.uint8), before[:, None].astype(np.uint8)])[rank]
+    whole = row_hashes(around)
     _, first = np.unique(whole, return_index=True)
     copy = np.ones(len(rank), bool)
     copy[first] = False
