@@ -50,9 +50,7 @@ def refresh_report_years(spark: SparkSession, star: StarTables, catalog: Catalog
              .select(*p, "year").distinct())
     locations = labels.join(years, [*p, "year"], "left_semi").select(*p, "locationdimid")
     scoped = star.with_tables(fluxes=star.fluxes.join(locations, [*p, "locationdimid"], "left_semi"))
-    flux = st.flux_indicators(spark, scoped, catalog)
-    agg = st.flux_aggregates(spark, scoped, catalog, flux)
-    changes = st.stock_changes(spark, scoped, catalog, agg)
+    changes = st.stock_changes_of_fluxes(spark, scoped, catalog)
     # One row a simulated year; some may have no stratum with a positive total any more.
     replace_partitions(changes, target, [*p, "year"], [tuple(row) for row in years.collect()])
     return read_partitioned(spark, target, changes.columns)
